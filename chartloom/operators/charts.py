@@ -34,8 +34,13 @@ def with_chart_keys(df: DataFrame) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeats once (copies agree on the landed row key)."""
-    return df.dropDuplicates(list(ROW_KEY))
+    """Exact repeats once.
+
+    De-duplicating on every column keeps all columns as grouping keys, so
+    Spark plans a hash aggregate with a map-side partial step that
+    collapses piles of copies before the shuffle.
+    """
+    return df.dropDuplicates()
 
 
 def dated_rows(chart_entries: DataFrame) -> DataFrame:

@@ -44,13 +44,8 @@ def decode(body: Column, schema: str) -> Column:
 
 
 def dedupe_responses(responses: DataFrame) -> DataFrame:
-    """Drop responses that landed twice.
-
-    Rows equal in (endpoint, request_key, page_no, attempt, received_at) are
-    copies, so de-duplicating on that key is exact and lets partial
-    aggregation collapse copies before the shuffle.
-    """
-    return responses.dropDuplicates(["endpoint", "request_key", "page_no", "attempt", "received_at"])
+    """Drop responses that landed twice (exact copies), with a map-side partial aggregate."""
+    return responses.dropDuplicates()
 
 
 def successful_docs(responses: DataFrame, endpoint: str, schema: str) -> DataFrame:
