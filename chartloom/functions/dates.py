@@ -16,7 +16,9 @@ def _col(c) -> Column:
 def chart_date_from_file(c) -> Column:
     """First YYYY-MM-DD in a file name as a DATE; null when there is none."""
     s = F.regexp_extract(_col(c), FILE_DATE_PATTERN, 1)
-    return F.when(s != "", F.try_to_date(s, "yyyy-MM-dd"))
+    # The pattern guarantees yyyy-MM-dd, so a plain (fast) cast parses it;
+    # try_cast turns impossible dates such as 2026-13-45 into null.
+    return F.when(s != "", s.try_cast("date"))
 
 
 def chart_name(c) -> Column:

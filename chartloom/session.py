@@ -14,6 +14,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -60,3 +61,14 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/chartloom/{name}-{uuid.uuid4().hex}"
+
+
+def ship_by_value() -> None:
+    """Send this package's Python functions to workers by value.
+
+    Pandas functions (stateful streaming) run in Python workers; pickling
+    them by value means executors need no installed copy of the package.
+    """
+    import chartloom
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(chartloom)
