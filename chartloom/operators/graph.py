@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chartloom.operators.catalog_docs import latest_tracks
 from chartloom.operators.charts import with_track_id
 from chartloom.operators.trends import current_with_ids
-from chartloom.session import shared_dir
+from chartloom.session import checkpointed
 
 
 def track_artist_sets(track_ids: DataFrame, catalog_tracks: DataFrame) -> DataFrame:
@@ -54,8 +54,7 @@ def charted_artist_sets(chart_entries: DataFrame, catalog_tracks: DataFrame) ->
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:

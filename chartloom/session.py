@@ -72,3 +72,14 @@ def ship_by_value() -> None:
     import chartloom
     from pyspark import cloudpickle
     cloudpickle.register_pickle_by_value(chartloom)
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used before iterative work (model fitting, graph rounds) so each pass
+    reads stored rows instead of recomputing the whole plan, and lost
+    executors never force a recomputation from the sources.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
