@@ -67,7 +67,8 @@ def read_download_folder(spark: SparkSession, path: str, streaming: bool = False
     modification time, so the same parsing serves batch and stream.
     """
     reader = spark.readStream if streaming else spark.read
-    df = reader.format("binaryFile").load(path)
+    schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    df = reader.format("binaryFile").schema(schema).load(path)
     return df.select(F.element_at(F.split("path", "/"), -1).alias("file_name"),
                      F.col("modificationTime").alias("modified"),
                      F.col("length").alias("size_bytes"),
