@@ -1,4 +1,4 @@
-"""DuckDB reference queries for the exact analytics jobs (used by the tests)."""
+"""DuckDB equivalents for the exact analytics jobs (used by the tests)."""
 
 from chartloom.plans.sql_fragments import CURRENT, LATEST_TRACKS
 

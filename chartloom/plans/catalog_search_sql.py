@@ -1,4 +1,4 @@
-"""DuckDB reference queries for catalogue search (brute force over all request-track pairs)."""
+"""DuckDB equivalents for catalogue search (brute force over all request-track pairs)."""
 
 from chartloom.plans.sql_fragments import LATEST_ARTISTS, LATEST_TRACKS, trimmed
 

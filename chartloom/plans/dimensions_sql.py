@@ -1,4 +1,4 @@
-"""DuckDB reference queries for the stored dimensions (used by the tests)."""
+"""DuckDB equivalents for the stored dimensions (used by the tests)."""
 
 from chartloom.plans.sql_fragments import ARTIST_JSON, TRACK_JSON, decoded
 

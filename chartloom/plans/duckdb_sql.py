@@ -1,4 +1,4 @@
-"""Collects the DuckDB reference queries (``*_SQL`` constants of the ``*_sql`` modules)."""
+"""Collects the DuckDB equivalents (``*_SQL`` constants of the ``*_sql`` modules)."""
 
 from __future__ import annotations
 

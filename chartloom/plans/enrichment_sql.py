@@ -1,4 +1,4 @@
-"""DuckDB reference queries for the enrichment jobs (used by the tests)."""
+"""DuckDB equivalents for the enrichment jobs (used by the tests)."""
 
 from chartloom.plans.sql_fragments import (ARTIST_JSON, CHART_COLS, DATED, FEATURE_COLS,
                                            FEATURES_JSON, LATEST_ARTISTS, LATEST_TRACKS,

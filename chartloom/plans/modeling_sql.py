@@ -1,4 +1,4 @@
-"""DuckDB reference query for the debut feature table (used by the tests)."""
+"""DuckDB equivalent for the debut feature table (used by the tests)."""
 
 from chartloom.plans.sql_fragments import CURRENT, LATEST_ARTISTS, LATEST_TRACKS
 

@@ -1,4 +1,4 @@
-"""DuckDB reference queries for the landing, validation and audit jobs (used by the tests)."""
+"""DuckDB equivalents for the landing, validation and audit jobs (used by the tests)."""
 
 from chartloom.plans.sql_fragments import (CHART_COLS, DATED, LATEST_TRACKS, WS, chart, chart_date,
                                            track_id, trimmed)

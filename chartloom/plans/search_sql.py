@@ -1,4 +1,4 @@
-"""DuckDB reference queries for the search-collection jobs (used by the tests)."""
+"""DuckDB equivalents for the search-collection jobs (used by the tests)."""
 
 
 def _field(path: str, typ: str, default: str, item: str = "item") -> str:

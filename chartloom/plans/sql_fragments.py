@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments shared by the reference queries used in tests.
+"""DuckDB SQL fragments shared by the DuckDB equivalents used in tests.
 
-The reference queries state each job's result independently of Spark, over
+The DuckDB equivalents state each job's result independently of Spark, over
 the landed tables registered as views under their own names.
 """
 

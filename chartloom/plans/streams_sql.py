@@ -1,4 +1,4 @@
-"""DuckDB reference queries for the streaming jobs: once drained, each stream
+"""DuckDB equivalents for the streaming jobs: once drained, each stream
 must store exactly what the corresponding batch computation gives."""
 
 from chartloom.plans.enrichment_sql import ARTIST_CREDITS_SQL, REQUEST_OUTCOMES_SQL

@@ -1,4 +1,4 @@
-"""DuckDB reference queries for the chart trend jobs (used by the tests)."""
+"""DuckDB equivalents for the chart trend jobs (used by the tests)."""
 
 from chartloom.plans.sql_fragments import CURRENT, LATEST_ARTISTS, LATEST_TRACKS, MERGED_FEATURES
 
