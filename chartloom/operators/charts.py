@@ -36,11 +36,13 @@ def with_chart_keys(df: DataFrame) -> DataFrame:
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact repeats once.
 
-    De-duplicating on every column keeps all columns as grouping keys, so
-    Spark plans a hash aggregate with a map-side partial step that
-    collapses piles of copies before the shuffle.
+    Landed rows that agree on (source_file, file_modified, rank) are copies,
+    so de-duplicating on that key is exact. Keying on it (rather than on
+    every column) lets Catalyst prune the columns a job does not use, and
+    the map-side partial aggregate collapses piles of copies before the
+    shuffle.
     """
-    return df.dropDuplicates()
+    return df.dropDuplicates(list(ROW_KEY))
 
 
 def dated_rows(chart_entries: DataFrame) -> DataFrame:

@@ -43,9 +43,17 @@ def decode(body: Column, schema: str) -> Column:
     return F.from_json(body, schema, {"mode": "PERMISSIVE"})
 
 
+RESPONSE_KEY = ("endpoint", "request_key", "page_no", "attempt", "received_at")
+
+
 def dedupe_responses(responses: DataFrame) -> DataFrame:
-    """Drop responses that landed twice (exact copies), with a map-side partial aggregate."""
-    return responses.dropDuplicates()
+    """Drop responses that landed twice.
+
+    Rows equal in (endpoint, request_key, page_no, attempt, received_at) are
+    copies, so keying on them is exact, keeps unused columns (such as large
+    bodies) prunable, and collapses copies map-side before the shuffle.
+    """
+    return responses.dropDuplicates(list(RESPONSE_KEY))
 
 
 def successful_docs(responses: DataFrame, endpoint: str, schema: str) -> DataFrame:
