@@ -273,7 +273,9 @@ def chart_history_rebuild(chart_entries: DataFrame) -> DataFrame:
         *WEEK, "rank", "track_id", "peak_rank", "previous_rank", "weeks_on_chart",
         F.when(has, F.min("rank").over(upto)).alias("derived_peak_rank"),
         F.when(has, F.coalesce(F.min("rank").over(prev), F.lit(-1))).alias("derived_previous_rank"),
-        F.when(has, F.size(F.collect_set("chart_date").over(upto))).cast("int").alias("derived_weeks"))
+        # Distinct dates up to this one = dense rank of the date within the track's rows.
+        F.when(has, F.dense_rank().over(Window.partitionBy("chart", "track_id").orderBy("chart_date")))
+         .cast("int").alias("derived_weeks"))
     agrees = F.coalesce((F.col("derived_peak_rank") == F.col("peak_rank"))
                         & (F.col("derived_previous_rank") == F.col("previous_rank"))
                         & (F.col("derived_weeks") == F.col("weeks_on_chart")), F.lit(False))
