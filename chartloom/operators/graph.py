@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chartloom.operators.catalog_docs import latest_tracks
 from chartloom.operators.charts import with_track_id
+from chartloom.operators.ordering import global_row_number
 from chartloom.operators.trends import current_with_ids
 from chartloom.session import checkpointed
 
@@ -107,10 +108,13 @@ def weighted_edges(chart_entries: DataFrame, catalog_tracks: DataFrame) -> DataF
 
 
 def artist_influence_rank(chart_entries: DataFrame, catalog_tracks: DataFrame, damping: float = 0.85,
-                          tol: float = 1e-12, max_rounds: int = 200) -> DataFrame:
+                          tol: float = 1e-10, max_rounds: int = 300, check_every: int = 10) -> DataFrame:
     """Weighted PageRank over the collaboration graph (power iteration to a fixed point).
 
-    Mass of nodes without edges is spread evenly, so scores sum to 1.
+    Mass of nodes without edges is spread evenly, so scores sum to 1. Each
+    round is one join + aggregate written as a checkpoint; the dangling mass
+    enters as a one-row aggregate, and convergence (L1 change < ``tol``) is
+    tested every ``check_every`` rounds.
     """
     sets = charted_artist_sets(chart_entries, catalog_tracks)
     nodes = _checkpoint(sets.select(F.explode("artists").alias("node")).distinct())
@@ -125,20 +129,22 @@ def artist_influence_rank(chart_entries: DataFrame, catalog_tracks: DataFrame, d
     scores = _checkpoint(nodes.join(has_out, "node", "left")
                          .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"),
                                  F.lit(1.0 / n).alias("s")))
-    for _ in range(max_rounds):
-        dangling = scores.where(~F.col("has_out")).agg(F.coalesce(F.sum("s"), F.lit(0.0))).first()[0]
-        base = (1.0 - damping) / n + damping * dangling / n
+    for r in range(1, max_rounds + 1):
+        dangling = scores.where(~F.col("has_out")).agg(F.coalesce(F.sum("s"), F.lit(0.0)).alias("_d"))
         flow = (trans.join(scores.select(F.col("node").alias("src"), "s"), "src")
                 .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("s") * F.col("p")).alias("inflow")))
-        new = (scores.join(flow, "node", "left")
-               .select("node", "has_out", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("s_new"),
-                       F.col("s").alias("s_old")))
+        # ``dangling`` is a one-row aggregate, so broadcasting it is bounded.
+        new = (scores.join(flow, "node", "left").join(F.broadcast(dangling), F.lit(True))
+               .select("node", "has_out",
+                       ((1.0 - damping) / n + damping * (F.coalesce("inflow", F.lit(0.0)) + F.col("_d") / n))
+                       .alias("s"), F.col("s").alias("s_old")))
+        # Checkpoint every round: it keeps the plan from growing with the rounds.
         new = _checkpoint(new)
-        delta = new.agg(F.sum(F.abs(F.col("s_new") - F.col("s_old")))).first()[0]
-        scores = new.select("node", "has_out", F.col("s_new").alias("s"))
-        if delta < tol:
-            break
-    from pyspark.sql import Window
-    # One row per artist: ranking all artists is a single ordered pass over the node list.
-    rank = F.row_number().over(Window.orderBy(F.col("s").desc(), "node"))
-    return scores.select(F.col("node").alias("artist_id"), F.col("s").alias("score"), rank.cast("bigint").alias("rank"))
+        scores = new.drop("s_old")
+        if r % check_every == 0:
+            delta = new.agg(F.sum(F.abs(F.col("s") - F.col("s_old")))).first()[0]
+            if delta < tol:
+                break
+    out = scores.select(F.col("node").alias("artist_id"), F.col("s").alias("score"))
+    ranked = global_row_number(out, [F.col("score").desc(), F.col("artist_id")], "rank")
+    return ranked.select("artist_id", "score", F.col("rank").cast("bigint"))
