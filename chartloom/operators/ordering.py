@@ -52,3 +52,24 @@ def rank_within(df: DataFrame, group: str, order: list, name: str = "rank") -> D
     return (numbered.join(first, group)
             .withColumn(name, (F.col("_g") - F.col("_g0") + 1).cast("int"))
             .drop("_g", "_g0"))
+
+
+def global_running_sum(df: DataFrame, order: list, value: str, name: str) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over all rows up to and including this one in ``order``.
+
+    Each sorted partition sums its own rows; earlier partitions contribute
+    through a one-row-per-partition offset table.
+    """
+    src = df.persist()
+    ordered = checkpointed(src.orderBy(*order)
+                           .withColumn("_pid", F.spark_partition_id())
+                           .withColumn("_mid", F.monotonically_increasing_id()))
+    src.unpersist()
+    totals = ordered.groupBy("_pid").agg(F.sum(value).alias("_t"))
+    offsets = totals.select("_pid", F.sum("_t").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)).alias("_off"))
+    within = F.sum(value).over(Window.partitionBy("_pid").orderBy("_mid")
+                               .rowsBetween(Window.unboundedPreceding, 0))
+    return (ordered.withColumn("_in", within).join(F.broadcast(offsets), "_pid")
+            .withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + F.col("_in"))
+            .drop("_pid", "_mid", "_off", "_in"))

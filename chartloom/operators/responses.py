@@ -152,8 +152,10 @@ def lookup_artist_credits(chart_entries: DataFrame, responses: DataFrame) -> Dat
 
 def response_features(responses: DataFrame) -> DataFrame:
     """Every feature record returned by successful audio-feature lookups, with its array index."""
-    r = dedupe_responses(responses).where(
-        (F.col("endpoint") == "audio-features") & (F.col("status") == 200))
+    # Copies are identical, so filtering before de-duplication is exact and lets
+    # both predicates reach the Parquet scan.
+    r = dedupe_responses(responses.where(
+        (F.col("endpoint") == "audio-features") & (F.col("status") == 200)))
     body = decode(F.col("body"), FEATURES_BODY_SCHEMA)
     return (r.select("request_key", "received_at",
                      F.posexplode(body["audio_features"]).alias("pos", "f"))
