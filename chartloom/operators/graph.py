@@ -108,13 +108,15 @@ def weighted_edges(chart_entries: DataFrame, catalog_tracks: DataFrame) -> DataF
 
 
 def artist_influence_rank(chart_entries: DataFrame, catalog_tracks: DataFrame, damping: float = 0.85,
-                          tol: float = 1e-10, max_rounds: int = 300, check_every: int = 10) -> DataFrame:
-    """Weighted PageRank over the collaboration graph (power iteration to a fixed point).
-
-    Mass of nodes without edges is spread evenly, so scores sum to 1. Each
-    round is one join + aggregate written as a checkpoint; the dangling mass
-    enters as a one-row aggregate, and convergence (L1 change < ``tol``) is
-    tested every ``check_every`` rounds.
+                          tol: float = 1e-12, max_blocks: int = 60, rounds_per_block: int = 10) -> DataFrame:
+    """Weighted PageRank over the collaboration graph, mass of edgeless nodes spread evenly.
+
+    Because edgeless (dangling) mass is spread like the teleport term, the
+    scores are the normalised solution y / sum(y) of the sparse linear
+    system y = damping * P^T y + (1 - damping) / N (Del Corso, Gulli and
+    Romani, 2005). Its iteration needs no global scalar per round, so
+    ``rounds_per_block`` rounds (join + aggregate each) run in one plan
+    before a checkpoint, where convergence (L1 change < ``tol``) is tested.
     """
     sets = charted_artist_sets(chart_entries, catalog_tracks)
     nodes = _checkpoint(sets.select(F.explode("artists").alias("node")).distinct())
@@ -125,26 +127,24 @@ def artist_influence_rank(chart_entries: DataFrame, catalog_tracks: DataFrame, d
     edges = weighted_edges(chart_entries, catalog_tracks)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("w_total"))
     trans = _checkpoint(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_total")).alias("p")))
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    scores = _checkpoint(nodes.join(has_out, "node", "left")
-                         .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"),
-                                 F.lit(1.0 / n).alias("s")))
-    for r in range(1, max_rounds + 1):
-        dangling = scores.where(~F.col("has_out")).agg(F.coalesce(F.sum("s"), F.lit(0.0)).alias("_d"))
-        flow = (trans.join(scores.select(F.col("node").alias("src"), "s"), "src")
-                .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("s") * F.col("p")).alias("inflow")))
-        # ``dangling`` is a one-row aggregate, so broadcasting it is bounded.
-        new = (scores.join(flow, "node", "left").join(F.broadcast(dangling), F.lit(True))
-               .select("node", "has_out",
-                       ((1.0 - damping) / n + damping * (F.coalesce("inflow", F.lit(0.0)) + F.col("_d") / n))
-                       .alias("s"), F.col("s").alias("s_old")))
-        # Checkpoint every round: it keeps the plan from growing with the rounds.
-        new = _checkpoint(new)
-        scores = new.drop("s_old")
-        if r % check_every == 0:
-            delta = new.agg(F.sum(F.abs(F.col("s") - F.col("s_old")))).first()[0]
-            if delta < tol:
-                break
+    teleport = (1.0 - damping) / n
+    y = _checkpoint(nodes.select("node", F.lit(1.0 / n).alias("y")))
+    for _ in range(max_blocks):
+        cur = y
+        for _ in range(rounds_per_block):
+            flow = (trans.join(cur.select(F.col("node").alias("src"), "y"), "src")
+                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("y") * F.col("p")).alias("inflow")))
+            cur = nodes.join(flow, "node", "left").select(
+                "node", (F.lit(teleport) + damping * F.coalesce("inflow", F.lit(0.0))).alias("y"))
+        cur = _checkpoint(cur)
+        delta = (cur.join(y.withColumnRenamed("y", "y_prev"), "node")
+                 .agg(F.sum(F.abs(F.col("y") - F.col("y_prev")))).first()[0])
+        y = cur
+        if delta < tol:
+            break
+    total = y.agg(F.sum("y").alias("_sum"))
+    # ``total`` is a one-row aggregate, so broadcasting it is bounded.
+    scores = y.join(F.broadcast(total), F.lit(True)).select("node", (F.col("y") / F.col("_sum")).alias("s"))
     out = scores.select(F.col("node").alias("artist_id"), F.col("s").alias("score"))
     ranked = global_row_number(out, [F.col("score").desc(), F.col("artist_id")], "rank")
     return ranked.select("artist_id", "score", F.col("rank").cast("bigint"))
