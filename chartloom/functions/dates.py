@@ -46,3 +46,9 @@ def chart_calendar(anchors: DataFrame, anchor_col: str = "anchor", weeks: int =
     return (anchors
             .withColumn("week_no", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
             .withColumn("chart_date", F.date_sub(snapped, F.col("week_no") * 7)))
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / micros_per_day).cast("int"))
