@@ -177,3 +177,21 @@ SELECT query_no, page_no, items, running_items, target,
        ceil(target / 50.0)::INT AS pages_expected
 FROM p
 """
+
+
+def _merged(search_type: str, flat: str) -> str:
+    return f"""
+WITH {_KEPT},
+items AS (SELECT query_no, page_no, pos, json_extract(items, '$[' || pos || ']') AS item FROM (
+  SELECT query_no, page_no, items, unnest(range(n_items::BIGINT)) AS pos FROM kept
+  WHERE search_type = '{search_type}')),
+usable AS (SELECT *, json_extract_string(item, '$.id') AS _id FROM items
+           WHERE json_type(item) <> 'NULL' AND json_extract_string(item, '$.id') <> ''),
+first AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY _id ORDER BY query_no, page_no, pos) AS rn
+                         FROM usable) WHERE rn = 1)
+SELECT query_no, page_no, pos::INT AS pos, {flat} FROM first
+"""
+
+
+SEARCH_ARTIST_COLLECTION_SQL = _merged("artist", ARTIST_FLAT)
+SEARCH_ALBUM_COLLECTION_SQL = _merged("album", ALBUM_FLAT)
