@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartloom.operators.charts import CHART_COLUMNS, dated_rows, distinct_rows, with_track_id
+from chartloom.operators.charts import dated_rows, distinct_rows, with_track_id
 from chartloom.operators.enrich import attach_artists, credit_rows
 from chartloom.sources.payloads import (ARTIST_DOC_SCHEMA, FEATURE_NAMES, FEATURES_BODY_SCHEMA,
                                         TRACK_DOC_SCHEMA, decode, dedupe_responses,
@@ -197,11 +197,3 @@ def feature_request_batches(chart_entries: DataFrame, size: int = 5) -> DataFram
     return grouped.select("source_file", "batch_no",
                           F.array_join(F.col("_ids.track_id"), ",").alias("ids"),
                           F.size("_ids").cast("int").alias("n_ids"))
-
-
-__all__ = [
-    "CHART_COLUMNS", "calls", "request_outcomes", "resolved_track_docs", "track_info",
-    "lookup_artist_credits", "response_features", "resolved_feature_records",
-    "response_chart_features", "feature_request_batches", "docs_by_returned_id",
-    "docs_by_request",
-]

@@ -16,7 +16,6 @@ inside the box are ranked exactly, ties broken by id.
 
 from __future__ import annotations
 
-import math
 import random
 
 from pyspark.sql import Column, DataFrame, Window

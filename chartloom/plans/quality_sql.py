@@ -1,7 +1,6 @@
 """DuckDB equivalents for the landing, validation and audit jobs (used by the tests)."""
 
-from chartloom.plans.sql_fragments import (CHART_COLS, DATED, LATEST_TRACKS, WS, chart, chart_date,
-                                           track_id, trimmed)
+from chartloom.plans.sql_fragments import CHART_COLS, LATEST_TRACKS, chart, chart_date, track_id, trimmed
 
 LATEST_CHART_SNAPSHOT_SQL = f"""
 WITH r AS (SELECT DISTINCT {chart()} AS chart, source_file, file_modified, {CHART_COLS} FROM chart_entries),
@@ -131,5 +130,3 @@ CHART_PREVIEW_SQL = """
 SELECT source_file, file_modified, rank, track_name, streams FROM chart_entries
 ORDER BY file_modified, source_file, rank LIMIT 10
 """
-
-__all__ = ["WS", "DATED"]
