@@ -33,19 +33,25 @@ def snap_to_thursday(c) -> Column:
     return F.date_sub(d, F.pmod(F.weekday(d) - 3, F.lit(7)).cast("int"))
 
 
-def chart_calendar(anchors: DataFrame, anchor_col: str = "anchor", weeks: int = 52) -> DataFrame:
+def chart_calendar(anchors: DataFrame, anchor_col: str = "anchor", weeks: int = 52,
+                   base_url: str | None = None) -> DataFrame:
     """Expand each anchor into the ``weeks`` Thursdays ending at its snapped date.
 
-    Returns the anchor columns plus ``week_no`` (0 = newest) and ``chart_date``.
+    Returns the anchor columns plus ``week_no`` (0 = newest), ``chart_date``
+    and, when ``base_url`` is given, ``locator`` = ``<base_url>/<yyyy-MM-dd>``.
     ``weeks <= 0`` yields no rows.
     """
     if weeks <= 0:
         return (anchors.limit(0).withColumn("week_no", F.lit(0))
                 .withColumn("chart_date", F.current_date()))
     snapped = snap_to_thursday(F.col(anchor_col))
-    return (anchors
-            .withColumn("week_no", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
-            .withColumn("chart_date", F.date_sub(snapped, F.col("week_no") * 7)))
+    out = (anchors
+           .withColumn("week_no", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
+           .withColumn("chart_date", F.date_sub(snapped, F.col("week_no") * 7)))
+    if base_url is not None:
+        out = out.withColumn("locator", F.concat_ws("/", F.lit(base_url.rstrip("/")),
+                                                    F.date_format("chart_date", "yyyy-MM-dd")))
+    return out
 
 
 def utc_date(ts) -> Column:

@@ -35,11 +35,3 @@ def merged_features(audio_features: DataFrame, names=FEATURE_NAMES) -> DataFrame
     """One feature vector per non-null id: each feature is the max non-null value over its rows."""
     return (audio_features.where(F.col("id").isNotNull())
             .groupBy("id").agg(*[F.max(n).alias(n) for n in names]))
-
-
-def track_credits(tracks: DataFrame) -> DataFrame:
-    """Distinct usable (track id, artist id) credit pairs of the given track documents."""
-    return (tracks.select(F.col("id").alias("track_id"),
-                          F.explode(F.col("artists.id")).alias("artist_id"))
-                  .where(F.col("artist_id").isNotNull() & (F.col("artist_id") != ""))
-                  .distinct())

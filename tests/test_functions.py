@@ -52,3 +52,12 @@ def test_duration_rounding_matches_exact_binary_value(spark):
     assert got == [round(v / 1000, 1) for v in values]
     many = spark.range(0, 200000, 7).select(F.col("id").alias("ms"), duration_seconds("id").alias("s"))
     assert all(r.s == round(r.ms / 1000, 1) for r in many.collect())
+
+
+def test_chart_calendar_with_locators(spark):
+    from chartloom.functions import chart_calendar
+    anchors = spark.createDataFrame([(dt.date(2026, 5, 30),)], "anchor date")
+    rows = chart_calendar(anchors, "anchor", 3, "https://charts.example/regional-vn/weekly").orderBy("week_no").collect()
+    assert [r.chart_date for r in rows] == [dt.date(2026, 5, 28), dt.date(2026, 5, 21), dt.date(2026, 5, 14)]
+    assert rows[0].locator == "https://charts.example/regional-vn/weekly/2026-05-28"
+    assert chart_calendar(anchors, "anchor", 0).count() == 0
