@@ -41,7 +41,7 @@ def _restartable(run, land, schema):
                 shutil.copy(f"{land}/{p}/{f}", f"{stage}/{i:02d}-{f}")
         if i in (1, len(parts) - 1):
             run(stream_folder(run.spark, stage, schema, max_files=1), ckpt)
-    return ckpt
+    return ckpt, stage
 
 
 def test_weekly_totals_survive_restart(spark):
@@ -78,11 +78,16 @@ def test_enrichment_stream_survives_restart_and_rerun(spark):
     def run(stream, ckpt):
         enrichment.enrich_chart_stream(stream, tracks, artists, feats, out, ckpt)
     run.spark = spark
-    ckpt = _restartable(run, land, schema)
+    ckpt, stage = _restartable(run, land, schema)
     want = enrich.artist_credits(read_table(spark, d, "chart_entries"), tracks, artists)
     got = enrichment.read_stored(spark, out, "artist_credits", want)
     assert canon(got.collect()) == canon(want.collect())
-    del ckpt
+    want_f = enrich.chart_features(read_table(spark, d, "chart_entries"), feats)
+    got_f = enrichment.read_stored(spark, out, "chart_features", want_f)
+    assert canon(got_f.collect()) == canon(want_f.collect())
+    # A rerun over the same folder and checkpoint finds nothing new and changes nothing.
+    run(stream_folder(spark, stage, schema, max_files=1), ckpt)
+    assert enrichment.read_stored(spark, out, "artist_credits", want).count() == want.count()
 
 
 def test_ingest_stream_reads_a_download_folder_once(spark):
