@@ -62,6 +62,7 @@ def current_rows(chart_entries: DataFrame) -> DataFrame:
 
 
 def with_track_id(df: DataFrame, uri_col: str = "uri") -> DataFrame:
+    """Add ``track_id``: the bare track id normalised from ``uri_col``."""
     return df.withColumn("track_id", normalize_track_id(uri_col))
 
 

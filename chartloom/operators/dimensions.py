@@ -50,6 +50,7 @@ def merge_tracks(current: DataFrame | None, updates: DataFrame) -> DataFrame:
 
 
 def artist_observations(catalog_artists: DataFrame, responses: DataFrame) -> DataFrame:
+    """(artist_id, time, popularity, followers) from catalogue fetches and successful artist lookups."""
     cat = (catalog_artists.where(F.col("id").isNotNull() & (F.col("id") != ""))
            .select(F.col("id").alias("artist_id"), F.col("fetched_at").alias("time"), "popularity",
                    F.col("followers.total").alias("followers")))

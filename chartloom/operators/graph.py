@@ -49,6 +49,7 @@ def artist_collab_pairs(chart_entries: DataFrame, catalog_tracks: DataFrame) ->
 
 
 def charted_artist_sets(chart_entries: DataFrame, catalog_tracks: DataFrame) -> DataFrame:
+    """Credit sets of every charted track (any landed row), from its newest catalogue document."""
     charted = (with_track_id(chart_entries).select("track_id").where(F.col("track_id").isNotNull())
                .distinct())
     return track_artist_sets(charted, catalog_tracks)

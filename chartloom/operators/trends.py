@@ -22,10 +22,12 @@ def _days(c: str = "chart_date"):
 
 
 def current_with_ids(chart_entries: DataFrame) -> DataFrame:
+    """Current chart rows with their normalised ``track_id``."""
     return with_track_id(current_rows(chart_entries))
 
 
 def debuts_and_reentries(chart_entries: DataFrame) -> DataFrame:
+    """Per chart-week: entries, debuts (new, first week), re-entries and the best debut."""
     rows = current_rows(chart_entries)
     reentry_or_debut = F.col("previous_rank") == -1
     debut = reentry_or_debut & (F.col("weeks_on_chart") == 1)
@@ -38,6 +40,7 @@ def debuts_and_reentries(chart_entries: DataFrame) -> DataFrame:
 
 
 def chart_movers(chart_entries: DataFrame, top: int = 5) -> DataFrame:
+    """Per chart-week the ``top`` biggest climbers ('up') and fallers ('down') by rank change."""
     rows = (current_rows(chart_entries).where(F.col("previous_rank") > 0)
             .withColumn("move", F.col("previous_rank") - F.col("rank"))
             .where(F.col("move") != 0)
@@ -49,6 +52,7 @@ def chart_movers(chart_entries: DataFrame, top: int = 5) -> DataFrame:
 
 
 def label_share(chart_entries: DataFrame) -> DataFrame:
+    """Per chart-week and record label: entries, streams and share of the week's streams."""
     rows = current_rows(chart_entries)
     per = rows.groupBy(*WEEK, F.col("source").alias("label")).agg(
         F.count(F.lit(1)).cast("int").alias("entries"),
@@ -58,6 +62,7 @@ def label_share(chart_entries: DataFrame) -> DataFrame:
 
 
 def label_concentration(chart_entries: DataFrame) -> DataFrame:
+    """Per chart-week with streams: label count, Herfindahl index and the leading label's share."""
     shares = label_share(chart_entries).where(F.col("share").isNotNull())
     return (shares.groupBy(*WEEK).agg(
         F.count(F.lit(1)).cast("int").alias("labels"),
@@ -76,6 +81,7 @@ def _row_credits(rows: DataFrame, catalog_tracks: DataFrame) -> DataFrame:
 
 
 def artist_stream_totals(chart_entries: DataFrame, catalog_tracks: DataFrame) -> DataFrame:
+    """Per chart-week and credited artist: rows, streams (once per row) and the artist's dense rank."""
     credited = _row_credits(current_with_ids(chart_entries), catalog_tracks)
     per = credited.groupBy(*WEEK, "artist_id").agg(
         F.count(F.lit(1)).cast("int").alias("tracks"), F.sum("streams").alias("streams"))
@@ -90,6 +96,7 @@ def _run_starts(dates: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def track_chart_runs(chart_entries: DataFrame) -> DataFrame:
+    """Per chart and track: first and last week, weeks present, separate runs, best rank, total streams."""
     rows = current_with_ids(chart_entries).where(F.col("track_id").isNotNull())
     per_week = rows.groupBy("chart", "track_id", "chart_date").agg(
         F.min("rank").alias("rank"), F.sum("streams").alias("streams"))
@@ -102,6 +109,7 @@ def track_chart_runs(chart_entries: DataFrame) -> DataFrame:
 
 
 def cross_chart_spread(chart_entries: DataFrame) -> DataFrame:
+    """Per track: charts reached, first date anywhere, charts carrying it first, days to reach its last chart."""
     rows = current_with_ids(chart_entries).where(F.col("track_id").isNotNull())
     per_chart = rows.groupBy("track_id", "chart").agg(F.min("chart_date").alias("d"))
     agg = per_chart.groupBy("track_id").agg(
@@ -138,6 +146,7 @@ def chart_overlap(chart_entries: DataFrame) -> DataFrame:
 
 
 def weekly_turnover(chart_entries: DataFrame) -> DataFrame:
+    """Per chart-week with a landed previous week: tracks entered, dropped and the turnover rate."""
     sets = _week_sets(chart_entries)
     prev = sets.select("chart", F.date_add("chart_date", 7).alias("chart_date"),
                        F.col("tracks").alias("prev"))
@@ -150,6 +159,7 @@ def weekly_turnover(chart_entries: DataFrame) -> DataFrame:
 
 
 def year_end_chart(chart_entries: DataFrame, top: int = 100) -> DataFrame:
+    """Per chart and year the ``top`` tracks by total streams (ties: best rank, then id)."""
     rows = (current_with_ids(chart_entries).where(F.col("track_id").isNotNull())
             .withColumn("year", F.year("chart_date")))
     per = rows.groupBy("chart", "year", "track_id").agg(
@@ -166,6 +176,7 @@ def year_end_chart(chart_entries: DataFrame, top: int = 100) -> DataFrame:
 
 
 def number_one_runs(chart_entries: DataFrame) -> DataFrame:
+    """Every run of consecutive landed weeks in which one track held rank 1 of a chart."""
     tops = (current_with_ids(chart_entries)
             .where((F.col("rank") == 1) & F.col("track_id").isNotNull()))
     w = Window.partitionBy("chart").orderBy("chart_date")
@@ -195,6 +206,7 @@ def streams_moving_average(chart_entries: DataFrame) -> DataFrame:
 
 
 def release_to_debut_lag(chart_entries: DataFrame, catalog_tracks: DataFrame) -> DataFrame:
+    """Days from a track's full release date to its first chart appearance, with its best rank that day."""
     rows = current_with_ids(chart_entries).where(F.col("track_id").isNotNull())
     first = rows.groupBy("track_id").agg(
         F.min(F.struct("chart_date", "rank")).alias("f"))
@@ -214,6 +226,7 @@ PROFILE_FEATURES = ("danceability", "energy", "valence", "acousticness", "speech
 
 
 def feature_weekly_profile(chart_entries: DataFrame, audio_features: DataFrame) -> DataFrame:
+    """Per chart-week the stream-weighted audio profile and the share of streams with features."""
     rows = current_with_ids(chart_entries)
     feats = merged_features(audio_features, PROFILE_FEATURES).withColumn("_has", F.lit(True))
     j = rows.join(feats, rows["track_id"] == feats["id"], "left")
@@ -230,6 +243,7 @@ def feature_weekly_profile(chart_entries: DataFrame, audio_features: DataFrame)
 
 def genre_weekly_share(chart_entries: DataFrame, catalog_tracks: DataFrame,
                        catalog_artists: DataFrame) -> DataFrame:
+    """Per chart-week and genre of the credited artists: rows, streams and share of the week."""
     rows = current_with_ids(chart_entries)
     credits = _row_credits(rows.select("track_id").distinct().where(F.col("track_id").isNotNull()),
                            catalog_tracks)
@@ -246,6 +260,7 @@ def genre_weekly_share(chart_entries: DataFrame, catalog_tracks: DataFrame,
 
 
 def chart_week_summary(chart_entries: DataFrame, catalog_tracks: DataFrame) -> DataFrame:
+    """Per chart-week: entries, streams, labels, catalogued rows, explicit share and mean duration."""
     rows = current_with_ids(chart_entries)
     tracks = latest_tracks(catalog_tracks, ["explicit", "duration_ms"]).select(
         F.col("id").alias("_tid"), "explicit", "duration_ms")
@@ -265,6 +280,7 @@ def chart_week_summary(chart_entries: DataFrame, catalog_tracks: DataFrame) -> D
 
 
 def chart_history_rebuild(chart_entries: DataFrame) -> DataFrame:
+    """Recomputes peak rank, previous rank and weeks on chart from landed history and flags agreement."""
     rows = current_with_ids(chart_entries)
     upto = Window.partitionBy("chart", "track_id").orderBy(_days()).rangeBetween(Window.unboundedPreceding, 0)
     prev = Window.partitionBy("chart", "track_id").orderBy(_days()).rangeBetween(-7, -7)

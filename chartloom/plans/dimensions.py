@@ -17,6 +17,7 @@ from chartloom.sources.tables import read_table
 
 
 def read_snapshot(spark: SparkSession, store: str, version: int) -> DataFrame | None:
+    """The stored snapshot ``version``, or None when it does not exist."""
     try:
         return spark.read.parquet(f"{store}/version={version}")
     except AnalysisException:
@@ -24,6 +25,7 @@ def read_snapshot(spark: SparkSession, store: str, version: int) -> DataFrame |
 
 
 def write_snapshot(df: DataFrame, store: str, version: int) -> DataFrame:
+    """Store ``df`` as snapshot ``version`` (a fresh folder) and return what was stored."""
     path = f"{store}/version={version}"
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -36,11 +38,13 @@ def upsert_tracks(spark: SparkSession, store: str, version: int, updates: DataFr
 
 
 def upsert_history(spark: SparkSession, store: str, version: int, observations: DataFrame) -> DataFrame:
+    """Merge observations into snapshot ``version - 1`` of the history and store ``version``."""
     merged = dimensions.merge_history(read_snapshot(spark, store, version - 1), observations)
     return write_snapshot(merged, store, version)
 
 
 def track_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current track dimension from the catalogue and every successful track lookup."""
     updates = dimensions.track_updates(read_table(spark, data_dir, "catalog_tracks"),
                                        read_table(spark, data_dir, "api_responses"))
     dim = upsert_tracks(spark, scratch_path(spark, "track_dimension"), 1, updates)
@@ -48,6 +52,7 @@ def track_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_follower_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist popularity and follower history with validity intervals."""
     obs = dimensions.artist_observations(read_table(spark, data_dir, "catalog_artists"),
                                         read_table(spark, data_dir, "api_responses"))
     return upsert_history(spark, scratch_path(spark, "artist_follower_history"), 1, obs)

@@ -9,6 +9,7 @@ import chartloom.plans as plans
 
 
 def load_all() -> dict[str, str]:
+    """Every ``*_SQL`` constant of the ``*_sql`` modules, keyed by job name."""
     out: dict[str, str] = {}
     for info in pkgutil.iter_modules(plans.__path__):
         if not info.name.endswith("_sql"):

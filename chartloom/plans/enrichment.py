@@ -62,30 +62,37 @@ def response_chart_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tracks_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct tracks to look up per chart date, with best rank and chart count."""
     return enrich.tracks_to_fetch(_t(spark, data_dir, "chart_entries"))
 
 
 def artists_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist ids credited on charted, catalogued tracks, marking known ones."""
     return enrich.artists_to_fetch(_t(spark, data_dir, "chart_entries"),
                                    _t(spark, data_dir, "catalog_tracks"),
                                    _t(spark, data_dir, "catalog_artists"))
 
 
 def track_id_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of track-reference forms per distinct uri."""
     return enrich.track_id_forms(_t(spark, data_dir, "chart_entries"))
 
 
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of every landed API call under its endpoint's retry policy."""
     return responses.request_outcomes(_t(spark, data_dir, "api_responses"))
 
 
 def resolved_track_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest successful track document per returned id."""
     return responses.resolved_track_docs(_t(spark, data_dir, "api_responses"))
 
 
 def response_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature record from successful audio-feature lookups."""
     return responses.response_features(_t(spark, data_dir, "api_responses"))
 
 
 def feature_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per chart file, its track ids cut into request batches of five."""
     return responses.feature_request_batches(_t(spark, data_dir, "chart_entries"))

@@ -9,10 +9,12 @@ WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{2
 
 
 def trimmed(expr: str) -> str:
+    """DuckDB expression trimming Unicode white space from ``expr``."""
     return f"regexp_replace({expr}, '^{WS}+|{WS}+$', '', 'g')"
 
 
 def track_id(expr: str = "uri") -> str:
+    """DuckDB expression normalising a track reference to its bare id."""
     t = trimmed(expr)
     return (f"(CASE WHEN starts_with({t}, 'lyre:track:') THEN string_split({t}, ':')[-1] "
             f"WHEN contains({t}, 'open.lyre.example/track/') THEN "
@@ -21,11 +23,13 @@ def track_id(expr: str = "uri") -> str:
 
 
 def chart_date(expr: str = "source_file") -> str:
+    """DuckDB expression for the first YYYY-MM-DD date in a file name."""
     return (f"CAST(try_strptime(nullif(regexp_extract({expr}, '(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1), ''), "
             f"'%Y-%m-%d') AS DATE)")
 
 
 def chart(expr: str = "source_file") -> str:
+    """DuckDB expression for the chart name (file name before '-weekly')."""
     return f"split_part({expr}, '-weekly', 1)"
 
 

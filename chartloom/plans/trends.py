@@ -13,69 +13,86 @@ def _c(spark, d):
 
 
 def debuts_and_reentries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Debuts and re-entries per chart-week."""
     return trends.debuts_and_reentries(_c(spark, data_dir))
 
 
 def chart_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Biggest climbers and fallers per chart-week."""
     return trends.chart_movers(_c(spark, data_dir))
 
 
 def label_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream share per record label and chart-week."""
     return trends.label_share(_c(spark, data_dir))
 
 
 def label_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label concentration (HHI, leader share) per chart-week."""
     return trends.label_concentration(_c(spark, data_dir))
 
 
 def artist_stream_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams and rank per credited artist and chart-week."""
     return trends.artist_stream_totals(_c(spark, data_dir), read_table(spark, data_dir, "catalog_tracks"))
 
 
 def track_chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart life of every track on every chart."""
     return trends.track_chart_runs(_c(spark, data_dir))
 
 
 def cross_chart_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each track spread across charts."""
     return trends.cross_chart_spread(_c(spark, data_dir))
 
 
 def chart_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track-set similarity of chart pairs per week."""
     return trends.chart_overlap(_c(spark, data_dir))
 
 
 def weekly_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks entering and leaving each chart week over week."""
     return trends.weekly_turnover(_c(spark, data_dir))
 
 
 def year_end_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-end top 100 per chart."""
     return trends.year_end_chart(_c(spark, data_dir))
 
 
 def number_one_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs at number one per chart."""
     return trends.number_one_runs(_c(spark, data_dir))
 
 
 def streams_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing four-week stream average per chart row."""
     return trends.streams_moving_average(_c(spark, data_dir))
 
 
 def release_to_debut_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from release to first chart appearance per track."""
     return trends.release_to_debut_lag(_c(spark, data_dir), read_table(spark, data_dir, "catalog_tracks"))
 
 
 def feature_weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream-weighted audio profile per chart-week."""
     return trends.feature_weekly_profile(_c(spark, data_dir), read_table(spark, data_dir, "audio_features"))
 
 
 def genre_weekly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream share per genre and chart-week."""
     return trends.genre_weekly_share(_c(spark, data_dir), read_table(spark, data_dir, "catalog_tracks"),
                                      read_table(spark, data_dir, "catalog_artists"))
 
 
 def chart_week_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard summary per chart-week."""
     return trends.chart_week_summary(_c(spark, data_dir), read_table(spark, data_dir, "catalog_tracks"))
 
 
 def chart_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuilt peak, previous rank and weeks on chart per row, with agreement."""
     return trends.chart_history_rebuild(_c(spark, data_dir))

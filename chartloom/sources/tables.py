@@ -11,6 +11,7 @@ LANDED_TABLES = (
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of a landed table ``<data_dir>/<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

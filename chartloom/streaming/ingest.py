@@ -32,6 +32,7 @@ def ingest_chart_stream(files: DataFrame, out: str, checkpoint: str) -> None:
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
+    """The stored chart rows of an ingestion output folder."""
     schema = ("rank INT, uri STRING, artist_names STRING, track_name STRING, source STRING, "
               "peak_rank INT, previous_rank INT, weeks_on_chart INT, streams BIGINT, "
               "fetched_at DATE, chart_date DATE, source_file STRING")

@@ -92,6 +92,7 @@ def outcome_stream(responses: DataFrame, log_path: str, checkpoint: str) -> None
 
 
 def current_outcomes(spark: SparkSession, log_path: str) -> DataFrame:
+    """Current call outcomes: the newest version of each call key in the change log."""
     log = spark.read.schema(OUTPUT_SCHEMA).parquet(log_path)
     cur = latest_versions(log, ["endpoint", "request_key", "page_no"])
     return cur.select("endpoint", "request_key", "page_no",

@@ -70,5 +70,6 @@ def weekly_totals_stream(chart_rows: DataFrame, log_path: str, checkpoint: str)
 
 
 def current_totals(spark: SparkSession, log_path: str) -> DataFrame:
+    """Current weekly totals: the newest version of each chart-week in the change log."""
     log = spark.read.schema(OUTPUT_SCHEMA).parquet(log_path)
     return latest_versions(log, ["chart", "chart_date"]).drop("version")
