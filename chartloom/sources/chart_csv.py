@@ -50,7 +50,8 @@ def parse_chart_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     give 9 values of the declared types.
     """
     parsed = parse_chart_lines(data_lines(files))
-    bad = F.col(f"r.{_CORRUPT}").isNotNull()
+    # A line must parse into the 9 typed fields and carry its rank (the row key).
+    bad = F.col(f"r.{_CORRUPT}").isNotNull() | F.col("r.rank").isNull()
     date = chart_date_from_file("file_name")
     rows = (parsed.where(~bad)
             .select(date.alias("chart_date"), F.col("file_name").alias("source_file"),
@@ -73,3 +74,29 @@ def read_download_folder(spark: SparkSession, path: str, streaming: bool = False
                      F.col("modificationTime").alias("modified"),
                      F.col("length").alias("size_bytes"),
                      F.decode("content", "UTF-8").alias("content"))
+
+
+def read_chart_csv_folder(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read landed chart CSV files straight from a folder with Spark's CSV reader.
+
+    Suits large files (the reader splits them across tasks) where holding a
+    whole file per row would not. Partial downloads are skipped with a glob;
+    lineage comes from the hidden ``_metadata`` column. Returns (rows,
+    quarantine) like ``parse_chart_files``; quarantined lines carry the raw
+    record instead of a line number.
+    """
+    schema = CHART_CSV_SCHEMA + f", {_CORRUPT} STRING"
+    raw = (spark.read.schema(schema)
+           .options(header=True, escape='"', mode="PERMISSIVE", columnNameOfCorruptRecord=_CORRUPT,
+                    multiLine=True, encoding="UTF-8", pathGlobFilter="*.csv")
+           .csv(path)
+           .select("*", F.col("_metadata.file_name").alias("_file")))
+    # Same rule as the text parser; referencing ``rank`` also keeps the corrupt-record
+    # column from being the only one a query reads.
+    bad = F.col(_CORRUPT).isNotNull() | F.col("rank").isNull()
+    date = chart_date_from_file("_file")
+    rows = raw.where(~bad).select(date.alias("chart_date"), F.col("_file").alias("source_file"),
+                                  date.alias("fetched_at"), *CHART_CSV_HEADER)
+    quarantine = raw.where(bad).select(F.col("_file").alias("source_file"), F.lit(None).cast("int").alias("line_no"),
+                                       F.col(_CORRUPT).alias("line"), F.lit("malformed_line").alias("reason"))
+    return rows, quarantine

@@ -126,3 +126,16 @@ def test_dimension_batches_in_time_order_equal_one_merge(spark):
     assert canon(step.collect()) == canon(once.collect())
     again = dimensions.merge_tracks(once, ups)
     assert canon(again.collect()) == canon(once.collect())
+
+
+def test_csv_folder_reader_agrees_with_text_parsing(spark):
+    from chartloom.sources.chart_csv import parse_chart_files, read_chart_csv_folder
+    folder = tempfile.mkdtemp(prefix="chartloom-inbox-")
+    rows = duck(SF).sql("SELECT file_name, content FROM inbox_files").fetchall()
+    for name, content in rows:
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(content)
+    direct, _ = read_chart_csv_folder(spark, folder)
+    via_text, _ = parse_chart_files(read_download_folder(spark, folder).where(F.col("file_name").endswith(".csv")))
+    assert canon(direct.collect()) == canon(via_text.collect())
+    assert direct.count() > 0
