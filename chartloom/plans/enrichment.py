@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.operators import enrich, responses
-from chartloom.session import scratch_path
+from chartloom.session import checkpointed, scratch_path
 from chartloom.sources.sinks import append_new_by_date, read_back, replace_by_date
 from chartloom.sources.tables import read_table
 
@@ -14,14 +14,23 @@ def _t(spark, d, name):
     return read_table(spark, d, name)
 
 
+def _store_by_date(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Materialise the result once, store it as JSON Lines per chart date, return the rows.
+
+    The checkpoint makes the JSON export and the returned rows come from one
+    computation; the export replaces exactly the dates it contains.
+    """
+    done = checkpointed(df)
+    replace_by_date(done, scratch_path(spark, name))
+    return done
+
+
 def artist_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit fan-out over the catalogue, stored as JSON Lines per chart date."""
     df = enrich.artist_credits(_t(spark, data_dir, "chart_entries"),
                                _t(spark, data_dir, "catalog_tracks"),
                                _t(spark, data_dir, "catalog_artists"))
-    out = scratch_path(spark, "artist_credits")
-    replace_by_date(df, out)
-    return read_back(spark, out, df)
+    return _store_by_date(spark, df, "artist_credits")
 
 
 def chart_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,18 +46,14 @@ def track_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track metadata per chart date from lookup responses, stored per date."""
     df = responses.track_info(_t(spark, data_dir, "chart_entries"),
                               _t(spark, data_dir, "api_responses"))
-    out = scratch_path(spark, "track_info")
-    replace_by_date(df, out)
-    return read_back(spark, out, df)
+    return _store_by_date(spark, df, "track_info")
 
 
 def lookup_artist_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit fan-out from lookup responses, stored per chart date."""
     df = responses.lookup_artist_credits(_t(spark, data_dir, "chart_entries"),
                                          _t(spark, data_dir, "api_responses"))
-    out = scratch_path(spark, "lookup_artist_credits")
-    replace_by_date(df, out)
-    return read_back(spark, out, df)
+    return _store_by_date(spark, df, "lookup_artist_credits")
 
 
 def response_chart_features(spark: SparkSession, data_dir: str) -> DataFrame:
