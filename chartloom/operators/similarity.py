@@ -3,7 +3,9 @@
 Approximate search: random-projection LSH. Each of ``tables`` hash tables
 maps a vector to (table, floor((a1.x + b1) / w), floor((a2.x + b2) / w));
 vectors sharing a key become candidate pairs through an equi-join, and
-candidates are ranked by their exact distance. Vectors with fewer than
+candidates are ranked by their exact distance. Buckets larger than
+``max_bucket`` are split into salted sub-buckets, so a hot bucket never
+emits all of its pairs. Vectors with fewer than
 k candidates are searched again with doubled bucket width until they
 have enough (the width eventually spans every projection, so it ends).
 
@@ -64,8 +66,24 @@ def _lsh_keys(vecs: DataFrame, width: float, tables: int, seed: int) -> DataFram
     return vecs.select("id", F.explode(F.array(*keys)).alias("key"))
 
 
+def _salt_hot_buckets(keys: DataFrame, max_bucket: int) -> DataFrame:
+    """Split buckets larger than ``max_bucket`` into hash-salted sub-buckets.
+
+    Pairs are formed only within a (sub-)bucket, so no bucket, however hot,
+    emits more than ``max_bucket``^2 pairs; every member keeps at least
+    ``max_bucket`` - 1 candidates from it.
+    """
+    sizes = keys.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
+    parts = F.ceil(F.col("_n") / F.lit(max_bucket))
+    salt = F.pmod(F.xxhash64("id"), parts.cast("long"))
+    return (keys.join(sizes, "key")
+            .withColumn("key", F.when(F.col("_n") > max_bucket, F.concat_ws("#", "key", salt.cast("string")))
+                        .otherwise(F.col("key")))
+            .drop("_n"))
+
+
 def approx_neighbors(vecs: DataFrame, k: int = 10, tables: int = 8, width: float | None = None,
-                     seed: int = 17, max_rounds: int = 12) -> DataFrame:
+                     seed: int = 17, max_rounds: int = 12, max_bucket: int = 2000) -> DataFrame:
     """Up to k neighbours per id from LSH candidates, with exact distances."""
     vecs = checkpointed(vecs)
     n = vecs.count()
@@ -76,7 +94,7 @@ def approx_neighbors(vecs: DataFrame, k: int = 10, tables: int = 8, width: float
     pending = vecs.select("id")
     found = None
     for _ in range(max_rounds):
-        keys = _lsh_keys(vecs, width, tables, seed)
+        keys = _salt_hot_buckets(_lsh_keys(vecs, width, tables, seed), max_bucket)
         qk = keys.join(pending, "id", "left_semi")
         cand = (qk.alias("q").join(keys.alias("c"), "key")
                 .where(F.col("q.id") != F.col("c.id"))
