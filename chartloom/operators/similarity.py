@@ -11,7 +11,7 @@ have enough (the width eventually spans every projection, so it ends).
 
 Exact search: the approximate k-th distance r(x) bounds the true one, so
 every true neighbour y satisfies |d(x, p) - d(y, p)| <= r(x) for any pivot
-p. Points are indexed by a 2-D grid over their distances to two pivots;
+p. Points are indexed by a 4-D grid over their distances to four pivots;
 each query visits only the grid cells its r(x)-box touches, and candidates
 inside the box are ranked exactly, ties broken by id.
 """
@@ -73,11 +73,15 @@ def _salt_hot_buckets(keys: DataFrame, max_bucket: int) -> DataFrame:
     emits more than ``max_bucket``^2 pairs; every member keeps at least
     ``max_bucket`` - 1 candidates from it.
     """
-    sizes = keys.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
+    keys = checkpointed(keys)
+    hot = (keys.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > max_bucket))
+    if hot.limit(1).count() == 0:
+        return keys
     parts = F.ceil(F.col("_n") / F.lit(max_bucket))
     salt = F.pmod(F.xxhash64("id"), parts.cast("long"))
-    return (keys.join(sizes, "key")
-            .withColumn("key", F.when(F.col("_n") > max_bucket, F.concat_ws("#", "key", salt.cast("string")))
+    return (keys.join(hot, "key", "left")
+            .withColumn("key", F.when(F.col("_n").isNotNull(), F.concat_ws("#", "key", salt.cast("string")))
                         .otherwise(F.col("key")))
             .drop("_n"))
 
@@ -112,30 +116,37 @@ def approx_neighbors(vecs: DataFrame, k: int = 10, tables: int = 8, width: float
     return found
 
 
+PIVOTS = ((0.0,) * 7, (1.0,) * 7, (1.0, 0.0, 1.0, 0.0, 1.0, 0.0, 1.0), (0.0, 1.0, 0.0, 1.0, 0.0, 1.0, 0.0))
+
+
 def exact_neighbors(vecs: DataFrame, k: int = 10, seed: int = 17) -> DataFrame:
-    """Exact k nearest neighbours (ties by neighbour id), pruned with pivot distances."""
+    """Exact k nearest neighbours (ties by neighbour id), pruned with pivot distances.
+
+    Points are indexed by a grid over their distances to four pivots; a query
+    visits the cells its box of half-width r(x) touches and keeps candidates
+    whose pivot distances all lie within r(x) of its own.
+    """
     vecs = checkpointed(vecs)
     approx = approx_neighbors(vecs, k, seed=seed)
     radius = approx.groupBy("track_id").agg(F.max("distance").alias("r"))
-    pivots = [(0.0,) * len(SOUND), (1.0,) * len(SOUND)]
 
     def pdist(p):
         return F.sqrt(sum((F.col(f"v{i}") - F.lit(p[i])) ** 2 for i in range(len(SOUND))))
-    indexed = checkpointed(vecs.select("*", pdist(pivots[0]).alias("p0"), pdist(pivots[1]).alias("p1")))
+    pcols = [f"p{j}" for j in range(len(PIVOTS))]
+    indexed = checkpointed(vecs.select("*", *[pdist(p).alias(c) for p, c in zip(PIVOTS, pcols)]))
     # Cell width of about the typical neighbour radius keeps each query's box to a few cells.
     cell = max(1e-3, radius.agg(F.expr("percentile_approx(r, 0.5)")).first()[0] or 0.1)
-    pts = indexed.select("*", F.floor(F.col("p0") / cell).alias("c0"), F.floor(F.col("p1") / cell).alias("c1"))
-    q = (pts.join(radius.withColumnRenamed("track_id", "id"), "id")
-         .select("id", "p0", "p1", "r",
-                 F.explode(F.sequence(F.floor((F.col("p0") - F.col("r")) / cell),
-                                      F.floor((F.col("p0") + F.col("r")) / cell))).alias("c0"),
-                 F.sequence(F.floor((F.col("p1") - F.col("r")) / cell),
-                            F.floor((F.col("p1") + F.col("r")) / cell)).alias("c1s"))
-         .select("id", "p0", "p1", "r", "c0", F.explode("c1s").alias("c1")))
-    cand = (q.alias("q").join(pts.alias("c"), ["c0", "c1"])
-            .where((F.col("q.id") != F.col("c.id"))
-                   & (F.abs(F.col("q.p0") - F.col("c.p0")) <= F.col("q.r"))
-                   & (F.abs(F.col("q.p1") - F.col("c.p1")) <= F.col("q.r")))
+    ccols = [f"c{j}" for j in range(len(PIVOTS))]
+    pts = indexed.select("*", *[F.floor(F.col(p) / cell).alias(c) for p, c in zip(pcols, ccols)])
+    q = pts.join(radius.withColumnRenamed("track_id", "id"), "id").select("id", "r", *pcols)
+    for p, c in zip(pcols, ccols):
+        q = q.withColumn(c, F.explode(F.sequence(F.floor((F.col(p) - F.col("r")) / cell),
+                                                 F.floor((F.col(p) + F.col("r")) / cell))))
+    near = F.lit(True)
+    for p in pcols:
+        near = near & (F.abs(F.col(f"q.{p}") - F.col(f"c.{p}")) <= F.col("q.r"))
+    cand = (q.alias("q").join(pts.alias("c"), ccols)
+            .where((F.col("q.id") != F.col("c.id")) & near)
             .select(F.col("q.id").alias("x_id"), F.col("c.id").alias("y_id"), F.col("q.r").alias("r")))
     pairs = cand.join(_prefixed(vecs, "x"), "x_id").join(_prefixed(vecs, "y"), "y_id")
     within = pairs.where(_dist("x", "y") <= F.col("r") + 1e-12)
