@@ -15,7 +15,7 @@ from chartloom.operators.catalog_docs import latest_tracks
 from chartloom.operators.charts import with_track_id
 from chartloom.operators.ordering import global_row_number
 from chartloom.operators.trends import current_with_ids
-from chartloom.session import checkpointed
+from chartloom.session import checkpointed, stored
 
 
 def track_artist_sets(track_ids: DataFrame, catalog_tracks: DataFrame) -> DataFrame:
@@ -59,27 +59,34 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return checkpointed(df)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest reachable node id per node, by min-label propagation over undirected edges.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, label): the smallest node reachable from each node of the undirected ``edges`` (src, dst).
 
-    nodes: (node); edges: (src, dst). Each round every node takes the
-    smallest label among itself and its neighbours; rounds stop when no
-    label changes (at most the graph diameter).
+    Each round hooks every node to its smallest neighbour, shortens the paths
+    that this makes, and carries the edges over to what the nodes hang on.
+    Only nodes smaller than all their neighbours remain, at most half, so the
+    rounds grow with the logarithm of the node count, on long chains as well.
+    Nodes with no edge to another node aren't returned.
     """
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
-               .distinct()
-    und = _checkpoint(und)
-    labels = _checkpoint(nodes.select(F.col("node"), F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        offers = (und.join(labels, und["src"] == labels["node"]).select(F.col("dst").alias("node"), "label"))
-        new = (labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")))
-        new = _checkpoint(new)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    return labels
+    pair = lambda a, b: [F.least(a, b).alias("src"), F.greatest(a, b).alias("dst")]
+    left = stored(edges.where(F.col("src") != F.col("dst")).select(*pair("src", "dst")).distinct(), "edges")
+    labels = None
+    while not left.isEmpty():
+        both = left.unionByName(left.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        up = stored(both.groupBy(F.col("src").alias("node")).agg(F.least("node", F.min("dst")).alias("up")), "hooks")
+        for _ in range(2):
+            above = up.select(F.col("node").alias("up"), F.col("up").alias("top"))
+            up = up.join(above, "up").select("node", F.col("top").alias("up"))
+        up = stored(up, "hooks")
+        if labels is None:
+            labels = up.select("node", F.col("up").alias("label"))
+        else:
+            labels = stored(labels.join(up.select(F.col("node").alias("label"), "up"), "label", "left")
+                            .select("node", F.coalesce("up", "label").alias("label")), "labels")
+        ends = lambda side: up.select(F.col("node").alias(side), F.col("up").alias(f"{side}_up"))
+        left = stored(left.join(ends("src"), "src").join(ends("dst"), "dst").where("src_up != dst_up")
+                      .select(*pair("src_up", "dst_up")).distinct(), "edges")
+    return labels if labels is not None else left.select(F.col("src").alias("node"), F.col("dst").alias("label"))
 
 
 def artist_components(chart_entries: DataFrame, catalog_tracks: DataFrame) -> DataFrame:
@@ -91,9 +98,9 @@ def artist_components(chart_entries: DataFrame, catalog_tracks: DataFrame) -> Da
     """
     sets = charted_artist_sets(chart_entries, catalog_tracks)
     nodes = sets.select(F.explode("artists").alias("node")).distinct()
-    edges = (sets.where(F.size("artists") > 1)
-             .select(F.col("artists")[0].alias("src"), F.explode(F.slice("artists", 2, 1 << 20)).alias("dst")))
-    labels = connected_components(nodes, edges)
+    edges = sets.select(F.col("artists")[0].alias("src"), F.explode("artists").alias("dst"))
+    labels = (nodes.join(connected_components(edges), "node", "left")
+              .select("node", F.coalesce("label", "node").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "label")
             .select(F.col("node").alias("artist_id"), F.col("label").alias("component_id"), "component_size"))

@@ -63,6 +63,39 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/chartloom/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df, name: str = "table"):
+    """Write ``df`` to a fresh table in the shared folder and read it back.
+
+    Later steps read stored columns, compressed and prunable, instead of
+    computing them again, also after an executor is lost.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Stored tables that serve one job: deleted at the end of the ``with`` block that made them."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.paths = spark, []
+
+    def __enter__(self):
+        return self
+
+    def stored(self, df, name: str = "table"):
+        self.paths.append(scratch_path(self.spark, name))
+        df.write.parquet(self.paths[-1])
+        return self.spark.read.schema(df.schema).parquet(self.paths[-1])
+
+    def __exit__(self, *_):
+        jvm = self.spark.sparkContext._jvm
+        for path in self.paths:
+            where = jvm.org.apache.hadoop.fs.Path(path)
+            where.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+
+
 def ship_by_value() -> None:
     """Send this package's Python functions to workers by value.
 
