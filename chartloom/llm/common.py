@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.session import scratch_path, ship_by_value
+from chartloom.session import ship_by_value
 
 #: White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 WORD_BREAK = r"[\x20\x09-\x0D]+"
@@ -38,16 +38,18 @@ def fold(doc_id: str | Column, folds: int) -> Column:
     return F.crc32(F.coalesce(col.cast("string"), F.lit("")).cast("binary")) % folds
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh table in the shared folder and read it back.
+def small_side(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """Mark a stored table of short rows for broadcast if it has at most ``max_rows`` rows.
 
-    Later steps then read stored columns, compressed and prunable, instead of
-    computing them again, also after an executor is lost.
+    A longer one stays as it is: both sides of a join are then shuffled and
+    adaptive execution splits hot keys. Results are the same either way.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` applied to a value that is worked out once per row, however often the body names it."""
+    return F.transform(F.array(value), body)[0]
 
 
 def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:

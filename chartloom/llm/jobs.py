@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.llm import language, lattice, quality
+from chartloom.llm import jaccard, language, lattice, line_dedup, mixing, packing, quality, rules, span_dedup, topk
 from chartloom.llm.common import fold
 from chartloom.sources.tables import read_table
 
@@ -43,3 +43,44 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held = fold("doc_id", 4) == 2
     model = language.fit(docs.where(~held))
     return language.identify(docs.select("doc_id", held.alias("held_out"), "text"), model).drop("text")
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text counts of every document and whether it passes the quality rules."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return rules.apply_rules(docs).drop("text")
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the groups of lines that an earlier one has."""
+    return line_dedup.remove_repeated(read_table(spark, data_dir, "documents"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents repeated at random so that small sources weigh more, in random order."""
+    docs = read_table(spark, data_dir, "documents")
+    return mixing.replicate(docs, mixing.repetition_rates(docs))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 8,192 characters, no two of one source or text in one."""
+    return packing.pack(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of sentences that an earlier one has."""
+    return span_dedup.remove_repeated(read_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best partners, by inner product in steps of 1/1024, of every hundredth embedding among all others."""
+    rows = read_table(spark, data_dir, "embeddings")
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    whole = rows.where(finite).select("vec_id", F.transform(
+        "embedding", lambda x: F.floor(F.lit(1024.0) * x.cast("double")).cast("long")).alias("vector"))
+    return topk.top_k(whole, whole.where(F.col("vec_id") % 100 == 0))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to nine tenths."""
+    return jaccard.similarity_groups(read_table(spark, data_dir, "documents"), size=3, percent=90)

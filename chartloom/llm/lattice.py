@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.llm.common import LOWER_ASCII, gathered, mix, python_ready, stored
+from chartloom.llm.common import LOWER_ASCII, gathered, mix, python_ready
+from chartloom.session import stored
 
 START = "▁"
 _BASE = np.uint64(0x100000001B3)
