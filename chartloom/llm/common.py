@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,24 @@ def fold(doc_id: str | Column, folds: int) -> Column:
     return F.crc32(F.coalesce(col.cast("string"), F.lit("")).cast("binary")) % folds
 
 
+def keeps_columns(*used: str):
+    """Let all other columns of a table pass an operator untouched, whatever their names.
+
+    The operator sees only the columns it uses and, under names of no meaning,
+    the others. A column with the name of one that the operator adds is replaced.
+    """
+    def wrap(operator):
+        @wraps(operator)
+        def run(documents: DataFrame, *args, **kwargs) -> DataFrame:
+            plain = {c: c if c in used else f"__passed_{i}" for i, c in enumerate(documents.columns)}
+            out = operator(documents.toDF(*plain.values()), *args, **kwargs)
+            added = [c for c in out.columns if c not in plain.values()]
+            new = {c.lower() for c in added}
+            return out.select(*[F.col(p).alias(c) for c, p in plain.items() if c.lower() not in new], *added)
+        return run
+    return wrap
+
+
 def small_side(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     """Mark a stored table of short rows for broadcast if it has at most ``max_rows`` rows.
 

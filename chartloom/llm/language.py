@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.llm.common import LOWER_ASCII, mix, python_ready
+from chartloom.llm.common import LOWER_ASCII, keeps_columns, python_ready
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
@@ -176,6 +176,7 @@ def fit(documents: DataFrame, per_language: int = 1000, alpha: float = 0.5, l1:
     return LanguageModel(languages, w.astype(np.float32), b, idf, t)
 
 
+@keeps_columns("text")
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the probability of that language, to every row.
 
@@ -183,8 +184,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     those names are replaced; all others pass through.
     """
     python_ready(documents.sparkSession)
-    kept = documents.drop("lang_pred", "score")
-    schema = kept.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
+    schema = documents.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
 
     def run(batches):
         for batch in batches:
@@ -194,4 +194,4 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 [*(batch.column(n) for n in names), pa.array([f[0] for f in found], pa.string()),
                  pa.array([f[1] for f in found], pa.float64())], [*names, "lang_pred", "score"])
 
-    return kept.withColumn("_text", F.col("text")).mapInArrow(run, schema)
+    return documents.withColumn("_text", F.col("text")).mapInArrow(run, schema)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.llm.common import let, small_side
+from chartloom.llm.common import keeps_columns, let, small_side
 from chartloom.session import stored
 
 
@@ -26,6 +26,7 @@ def chunks(lines: Column, ends_one_in: int = 3) -> Column:
         lambda start: F.struct(start.alias("start"), (end - start + 1).alias("n")))))
 
 
+@keeps_columns("doc_id", "text")
 def remove_repeated(documents: DataFrame, ends_one_in: int = 3) -> DataFrame:
     """Cut every multi-line chunk of ``documents`` (doc_id, text) that occurs before, in any document.
 
@@ -36,7 +37,7 @@ def remove_repeated(documents: DataFrame, ends_one_in: int = 3) -> DataFrame:
     null. Rows that repeat an id and a text are one document: they keep and
     lose the same lines.
     """
-    docs = documents.drop("n_cut_lines").withColumn("_key", F.xxhash64("doc_id", "text"))
+    docs = documents.withColumn("_key", F.xxhash64("doc_id", "text"))
     lines = F.split("text", "\n")
     parts = (docs.where(F.col("text").contains("\n"))
              .select("doc_id", "_key", lines.alias("lines"), F.explode(chunks(lines, ends_one_in)).alias("c"))

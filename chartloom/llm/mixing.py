@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartloom.llm.common import small_side
+from chartloom.llm.common import keeps_columns, small_side
 from chartloom.session import stored
 
 
@@ -51,6 +51,7 @@ def cumulative_poisson(rates: DataFrame) -> DataFrame:
             .groupBy("source", "rate").agg(F.sort_array(F.collect_list("total")).alias("upto")))
 
 
+@keeps_columns("doc_id", "source", "text")
 def replicate(documents: DataFrame, rates: DataFrame, seed: int = 11) -> DataFrame:
     """Repeat documents at their source's rate and shuffle the result over all partitions.
 
@@ -62,12 +63,11 @@ def replicate(documents: DataFrame, rates: DataFrame, seed: int = 11) -> DataFra
     """
     table = small_side(stored(cumulative_poisson(rates), "poisson-tables").select(
         F.col("source").alias("_source"), F.col("upto").alias("_upto")), 10_000)
-    docs = documents.drop("copy")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))
     count = F.size(F.filter("_upto", lambda p: p <= F.col("_draw")))
-    return (docs.withColumn("_draw", draw)
+    return (documents.withColumn("_draw", draw)
             .join(table, F.col("source").eqNullSafe(F.col("_source")))
             .withColumn("_count", count).where("_count > 0")
-            .select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_count"))).alias("copy"))
+            .select(*documents.columns, F.explode(F.sequence(F.lit(1), F.col("_count"))).alias("copy"))
             .withColumn("_at", F.xxhash64(F.lit(seed + 1), "doc_id", "text", "copy"))
             .repartition("_at").sortWithinPartitions("_at").drop("_at"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.llm.common import python_ready
+from chartloom.llm.common import keeps_columns, python_ready
 
 #: Classes of bytes whose neighbourhoods describe how a text is written.
 _CLASSES = [b" ", b"\n", b"\t\r\x0b\x0c", b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789",
@@ -146,6 +146,7 @@ def fit(documents: DataFrame, positives: DataFrame, max_rows: int = 8000, steps:
     return QualityModel(mean, scale, w, b, prior)
 
 
+@keeps_columns("text")
 def score(documents: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
     """Add ``score`` (0 to 1, higher is better) and ``predicted`` (1 from ``threshold`` up) to every row.
 
@@ -153,8 +154,7 @@ def score(documents: DataFrame, model: QualityModel, threshold: float = 0.3) ->
     others pass through. An empty table gives an empty result.
     """
     python_ready(documents.sparkSession)
-    kept = documents.drop("score", "predicted")
-    schema = kept.select("*", F.lit(0.0).alias("score"), F.lit(0).alias("predicted")).schema
+    schema = documents.select("*", F.lit(0.0).alias("score"), F.lit(0).alias("predicted")).schema
 
     def run(batches):
         for batch in batches:
@@ -166,4 +166,4 @@ def score(documents: DataFrame, model: QualityModel, threshold: float = 0.3) ->
             yield pa.RecordBatch.from_arrays(
                 [*cols, pa.array(s), pa.array((s >= threshold).astype(np.int32))], [*names, "score", "predicted"])
 
-    return kept.withColumn("_text", F.col("text")).mapInArrow(run, schema)
+    return documents.withColumn("_text", F.col("text")).mapInArrow(run, schema)

@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.llm.common import WORD_BREAK, let
+from chartloom.llm.common import WORD_BREAK, keeps_columns, let
 
 #: Characters that count as symbols.
 SYMBOLS = "#*$%&|<>"
@@ -135,6 +135,7 @@ def cascade(rules: Sequence[Rule]) -> Column:
     return out
 
 
+@keeps_columns("text")
 def apply_rules(documents: DataFrame, rules: Sequence[Rule] | None = None, sample_rows: int = 2000) -> DataFrame:
     """Add the ``text_counts`` columns, ``base_failed``, ``rejected_by`` and ``kept`` to every row of ``documents``.
 
@@ -144,12 +145,10 @@ def apply_rules(documents: DataFrame, rules: Sequence[Rule] | None = None, sampl
     ``sample_rows`` documents, those whose texts hash lowest, set the order of
     the rules; the verdicts don't depend on it.
     """
-    added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "rejected_by", "kept"]
-    docs = documents.drop(*added)
     rules = list(rules or standard_rules())
-    sample = docs.select("text").where("text is not null").orderBy(F.xxhash64("text")).limit(sample_rows)
+    sample = documents.select("text").where("text is not null").orderBy(F.xxhash64("text")).limit(sample_rows)
     ordered = order_rules(text_counts(sample).where("n_words >= 50"), rules)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (text_counts(docs).withColumn("base_failed", failed)
+    return (text_counts(documents).withColumn("base_failed", failed)
             .withColumn("rejected_by", F.when(~F.col("base_failed"), cascade(ordered)))
             .withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull()))

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.llm.common import python_ready, small_side
+from chartloom.llm.common import keeps_columns, python_ready, small_side
 from chartloom.session import stored
 
 #: A sentence runs to a full stop, question or exclamation mark before white space, or to the end of its line.
@@ -71,6 +71,7 @@ def cut(text: str, spans: list[tuple[int, int]]) -> tuple[str, int]:
     return left, len(text) - len(left)
 
 
+@keeps_columns("doc_id", "text")
 def remove_repeated(documents: DataFrame, least_sentences: int = 2, least_words: int = 20) -> DataFrame:
     """Cut every run of sentences of ``documents`` (doc_id, text) that occurs before, in any document.
 
@@ -81,7 +82,7 @@ def remove_repeated(documents: DataFrame, least_sentences: int = 2, least_words:
     """
     spark = documents.sparkSession
     python_ready(spark)
-    docs = documents.drop("n_cut_chars").withColumn("_key", F.xxhash64("doc_id", "text"))
+    docs = documents.withColumn("_key", F.xxhash64("doc_id", "text"))
 
     def spans(batches):
         for batch in batches:
@@ -110,7 +111,7 @@ def remove_repeated(documents: DataFrame, least_sentences: int = 2, least_words:
             .groupBy("_key").agg(F.collect_set(F.struct("start", "end")).alias("_cuts")))
 
     out = docs.join(stored(cuts, "run-cuts"), "_key", "left").select(*docs.columns, "_cuts").drop("_key")
-    schema = documents.drop("n_cut_chars").select("*", F.lit(0).alias("n_cut_chars")).schema
+    schema = documents.select("*", F.lit(0).alias("n_cut_chars")).schema
 
     def apply(batches):
         for batch in batches:
