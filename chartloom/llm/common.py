@@ -57,13 +57,17 @@ def keeps_columns(*used: str):
     return wrap
 
 
-def small_side(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+def small_side(df: DataFrame, max_rows: int = 200_000, made_of: DataFrame | None = None) -> DataFrame:
     """Mark a stored table of short rows for broadcast if it has at most ``max_rows`` rows.
 
+    Where rows hold arrays, ``made_of`` is the table of their elements, and its
+    rows are the ones that count.
+
     A longer one stays as it is: both sides of a join are then shuffled and
     adaptive execution splits hot keys. Results are the same either way.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    rows = df if made_of is None else made_of
+    return F.broadcast(df) if rows.limit(max_rows + 1).count() <= max_rows else df
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -53,11 +53,12 @@ def remove_repeated(documents: DataFrame, ends_one_in: int = 3) -> DataFrame:
     is_first = place.eqNullSafe(F.col("first"))
     # One text per hash to compare with; rows that repeat a whole document agree on it.
     firsts = found.where(is_first).select("hash", F.col("chunk").alias("same")).dropDuplicates(["hash"])
-    cuts = (found.where(~is_first).join(stored(firsts, "first-chunks"), "hash").where("chunk = same")
-            .groupBy("_key").agg(F.collect_set(F.struct("start", "n")).alias("_cuts")))
+    gone = stored(found.where(~is_first).join(stored(firsts, "first-chunks"), "hash").where("chunk = same")
+                  .select("_key", "start", "n").distinct(), "line-cuts")
+    cuts = gone.groupBy("_key").agg(F.collect_list(F.struct("start", "n")).alias("_cuts"))
     inside = lambda i: F.exists("_cuts", lambda c: (i >= c["start"]) & (i < c["start"] + c["n"]))
     kept = let(F.filter(lines, lambda _, i: ~inside(i)), lambda left: F.struct(
         F.array_join(left, "\n").alias("text"), (F.size(lines) - F.size(left)).alias("n")))
-    out = docs.join(stored(cuts, "line-cuts"), "_key", "left").withColumn("_kept", F.when(F.col("_cuts").isNotNull(), kept))
+    out = docs.join(small_side(cuts, 500_000, gone), "_key", "left").withColumn("_kept", F.when(F.col("_cuts").isNotNull(), kept))
     return out.withColumn("text", F.coalesce("_kept.text", "text")).withColumn(
         "n_cut_lines", F.coalesce("_kept.n", F.lit(0))).select(*[c for c in docs.columns if c != "_key"], "n_cut_lines")
