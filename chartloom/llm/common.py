@@ -70,6 +70,12 @@ def small_side(df: DataFrame, max_rows: int = 200_000, made_of: DataFrame | None
     return F.broadcast(df) if rows.limit(max_rows + 1).count() <= max_rows else df
 
 
+def some_rows(df: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` random rows of a table, or all of a smaller one."""
+    total = df.count()
+    return df if total <= rows else df.sample(rows / total, 17)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` applied to a value that is worked out once per row, however often the body names it."""
     return F.transform(F.array(value), body)[0]

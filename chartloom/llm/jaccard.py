@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.llm.common import mix, python_ready, small_side
+from chartloom.llm.common import mix, python_ready, small_side, some_rows
 from chartloom.operators.graph import connected_components
 from chartloom.session import Scratch, stored
 
@@ -58,7 +58,8 @@ def _level(k: int, percent: int) -> tuple[int, int, int, int]:
     for strong in (2, 1):
         spare = 0
         for _ in range(20):
-            each = (low + top) / 2 / (differences + 1 + spare)
+            # Up to a fifth of a text may be shingles that many others have.
+            each = 0.8 * (low + top) / 2 / (differences + 1 + spare)
             mean = (differences + 1 + spare) * np.exp(-each) * (1 + each * (strong - 1))
             spare = int(np.ceil(mean + 2 * np.sqrt(mean)))
         if spare <= 0.4 * differences:
@@ -74,32 +75,36 @@ def size_classes(percent: int, largest: int = 1 << 40) -> list[tuple[int, int, i
     return out
 
 
-def parts(found: np.ndarray, percent: int, classes: list[tuple[int, int, int, int]]) -> np.ndarray:
+def parts(found: np.ndarray, percent: int, classes: list[tuple[int, int, int, int]], common: np.ndarray) -> np.ndarray:
     """Hashes of the parts of a set of shingles; two sets that link have one in common, unless they are equal.
 
     A pair's size class is that of its larger set, so a set is cut for every
-    class that a partner of its size or more can have. Weak parts, with hardly
-    a shingle, are left out if the class has parts to spare for them all.
+    class that a partner of its size or more can have. Parts with hardly a
+    shingle outside ``common`` would bring unrelated texts together. They are
+    weak and left out if the class has parts to spare for them all, so that a
+    linked pair still agrees on another. Otherwise only empty parts are left
+    out, and if there are too many of those, nothing is.
     """
     n, k, out = len(found), 0, []
     while classes[k][0] < n:
         k += 1
     scattered = mix(found ^ _STEP)
+    at = np.searchsorted(common, found)
+    rare = (common[np.minimum(at, len(common) - 1)] != found).astype(np.int64) if len(common) else np.ones(n, np.int64)
     while True:
         top, count, least, spare = classes[k]
         if count:
             part = ((found >> np.uint64(33)) * np.uint64(count) >> np.uint64(31)).astype(np.int64)
             # ``found`` is sorted, so its parts are already together.
             begins = np.flatnonzero(np.diff(part, prepend=-1))
-            sizes = np.diff(begins, append=n)
             keys = mix(np.add.reduceat(scattered, begins) + _STEP * (part[begins] + (k << 32)).astype(np.uint64))
-            strong = sizes >= least
-            if count - strong.sum() > spare:
-                # The empty parts count too: a pair may agree on nothing else.
+            strong = np.add.reduceat(rare, begins) >= least
+            if count - strong.sum() <= spare:
+                keys = keys[strong]
+            elif count - len(keys) > spare:
                 empty = np.setdiff1d(np.arange(count), part[begins])
-                out += [keys, mix(_STEP * (empty + (k << 32)).astype(np.uint64))]
-            else:
-                out.append(keys[strong])
+                out.append(mix(_STEP * (empty + (k << 32)).astype(np.uint64)))
+            out.append(keys)
         if top * percent >= n * 100:
             return np.concatenate(out) if out else np.zeros(0, np.uint64)
         k += 1
@@ -149,6 +154,21 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return out
 
 
+def common_shingles(documents: DataFrame, size: int, sample_rows: int = 5000) -> np.ndarray:
+    """Sorted hashes of shingles that at least three texts have among about ``sample_rows`` rows.
+
+    They only steer which documents are searched together, never what links.
+    """
+    def run(batches):
+        for batch in batches:
+            found = [shingles(t.as_py(), size) for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["shingle"])
+
+    sample = some_rows(documents.select("text"), sample_rows).where(F.length("text") > 0).distinct()
+    rows = sample.mapInArrow(run, "shingle long").groupBy("shingle").count().where("count > 2").select("shingle").toArrow()
+    return np.sort(np.array(rows.column(0), np.int64).view(np.uint64))
+
+
 def similarity_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Per row of ``documents`` (doc_id, text): doc_id, n_shingles and component_id.
 
@@ -162,7 +182,7 @@ def similarity_groups(documents: DataFrame, size: int = 5, percent: int = 80) ->
     spark = documents.sparkSession
     python_ready(spark)
     docs = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    classes = size_classes(percent)
+    classes, common = size_classes(percent), common_shingles(docs, size)
 
     def describe(batches):
         for batch in batches:
@@ -172,7 +192,7 @@ def similarity_groups(documents: DataFrame, size: int = 5, percent: int = 80) ->
                 sizes.append(len(found))
                 # Equal sets are one node, however many documents have them.
                 nodes.append(int(mix(mix(found ^ np.uint64(77)).sum(keepdims=True)).view(np.int64)[0]) if len(found) else None)
-                keys.append(parts(found, percent, classes).view(np.int64) if len(found) else [])
+                keys.append(parts(found, percent, classes, common).view(np.int64) if len(found) else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("key"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                  pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "key", "n_shingles", "node", "parts"])

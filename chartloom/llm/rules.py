@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.llm.common import WORD_BREAK, keeps_columns, let
+from chartloom.llm.common import WORD_BREAK, keeps_columns, let, some_rows
 
 #: Characters that count as symbols.
 SYMBOLS = "#*$%&|<>"
@@ -141,12 +141,11 @@ def apply_rules(documents: DataFrame, rules: Sequence[Rule] | None = None, sampl
 
     ``base_failed`` marks texts of under 50 words and those with more than half
     of their words in repeated windows; the cascade judges only the rest. Null
-    and empty texts fail. Existing columns of these names are replaced. At most
-    ``sample_rows`` documents, those whose texts hash lowest, set the order of
-    the rules; the verdicts don't depend on it.
+    and empty texts fail. Existing columns of these names are replaced. About
+    ``sample_rows`` random documents set the order of the rules; the verdicts don't depend on it.
     """
     rules = list(rules or standard_rules())
-    sample = documents.select("text").where("text is not null").orderBy(F.xxhash64("text")).limit(sample_rows)
+    sample = some_rows(documents.select("text"), sample_rows)
     ordered = order_rules(text_counts(sample).where("n_words >= 50"), rules)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (text_counts(documents).withColumn("base_failed", failed)

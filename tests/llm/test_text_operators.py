@@ -149,7 +149,8 @@ def test_rule_counts_and_verdicts(spark):
         assert (r["n_words"], r["word_chars"], r["n_repeat_words"], r["n_dup_lines"]) == (
             len(words), sum(map(len, words)), len(covered), len(lines) - len(set(lines)))
     assert [out[i]["kept"] for i in range(7)] == [True, False, False, False, False, False, False]
-    assert out[6]["rejected_by"] == "symbols" and out[5]["base_failed"]
+    # Several rules reject the sixth text; which comes first depends on what they cost.
+    assert out[6]["rejected_by"] in ("symbols", "few_letters") and out[5]["base_failed"]
 
 
 def test_rules_are_ordered_by_rejections_per_cost(spark):
