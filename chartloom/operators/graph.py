@@ -150,6 +150,8 @@ def artist_influence_rank(chart_entries: DataFrame, catalog_tracks: DataFrame, d
         y = cur
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"scores still change by {delta:.3g} after {max_blocks * rounds_per_block} rounds")
     total = y.agg(F.sum("y").alias("_sum"))
     # ``total`` is a one-row aggregate, so broadcasting it is bounded.
     scores = y.join(F.broadcast(total), F.lit(True)).select("node", (F.col("y") / F.col("_sum")).alias("s"))

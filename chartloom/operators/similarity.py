@@ -1,23 +1,22 @@
 """Nearest-neighbour tracks over the seven 0-1 audio features, without a cross join.
 
-Approximate search: random-projection LSH. Each of ``tables`` hash tables
-maps a vector to (table, floor((a1.x + b1) / w), floor((a2.x + b2) / w));
-vectors sharing a key become candidate pairs through an equi-join, and
-candidates are ranked by their exact distance. Buckets larger than
-``max_bucket`` are split into salted sub-buckets, so a hot bucket never
-emits all of its pairs. Vectors with fewer than
-k candidates are searched again with doubled bucket width until they
-have enough (the width eventually spans every projection, so it ends).
-
-Exact search: the approximate k-th distance r(x) bounds the true one, so
-every true neighbour y satisfies |d(x, p) - d(y, p)| <= r(x) for any pivot
-p. Points are indexed by a 4-D grid over their distances to four pivots;
-each query visits only the grid cells its r(x)-box touches, and candidates
-inside the box are ranked exactly, ties broken by id.
+Equal vectors are searched as one point and share their neighbours.
+
+Approximate search: several random trees cut the points at percentiles of
+random projections into leaves of about the same size, however many points
+there are. Points of a leaf are compared, and so are the neighbours of the
+neighbours that this finds.
+
+Exact search: the approximate k-th distance r(x) bounds the true one, so every
+true neighbour y satisfies |d(x, p) - d(y, p)| <= r(x) for any pivot p. Points
+are kept in grids over their distances to four pivots, one grid for each power
+of two among the radii. A query uses the grid whose cells are just larger than
+its radius and so visits at most three cells per pivot.
 """
 
 from __future__ import annotations
 
+import math
 import random
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,102 +51,103 @@ def _prefixed(vecs: DataFrame, p: str) -> DataFrame:
     return vecs.select(F.col("id").alias(f"{p}_id"), *[F.col(f"v{i}").alias(f"{p}{i}") for i in range(len(SOUND))])
 
 
-def _lsh_keys(vecs: DataFrame, width: float, tables: int, seed: int) -> DataFrame:
+VECTOR = [f"v{i}" for i in range(len(SOUND))]
+#: A small allowance for rounding in distances between 0 and 3.
+MARGIN = 1e-9
+
+
+def _points(vecs: DataFrame, k: int) -> DataFrame:
+    """(id, v0..v6, ids): distinct vectors under their smallest id, with the k + 1 smallest ids that have them."""
+    w = Window.partitionBy(*VECTOR).orderBy("id")
+    first = vecs.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k + 1)
+    return first.groupBy(*VECTOR).agg(F.min("id").alias("id"), F.sort_array(F.collect_list("id")).alias("ids"))
+
+
+def _for_every_id(vecs: DataFrame, points: DataFrame, near: DataFrame, k: int) -> DataFrame:
+    """Neighbours of all ids from those of the points: their own point's other ids come first."""
+    own = vecs.join(points.withColumnRenamed("id", "point"), VECTOR).select(F.col("id").alias("track_id"), "point", "ids")
+    others = (own.select("track_id", "point")
+              .join(near.select(F.col("track_id").alias("point"), F.col("neighbor_id").alias("other"), "distance"), "point")
+              .join(points.select(F.col("id").alias("other"), "ids"), "other").select("track_id", "ids", "distance"))
+    every = own.select("track_id", "ids", F.lit(0.0).alias("distance")).unionByName(others)
+    w = Window.partitionBy("track_id").orderBy("distance", "neighbor_id")
+    return (every.select("track_id", F.explode("ids").alias("neighbor_id"), "distance").where("track_id != neighbor_id")
+            .withColumn("neighbor_rank", F.row_number().over(w)).where(F.col("neighbor_rank") <= k)
+            .select("track_id", F.col("neighbor_rank").cast("int"), "neighbor_id", "distance"))
+
+
+def _leaves(points: DataFrame, trees: int, leaf: int, seed: int) -> DataFrame:
+    """Each point's leaf in every tree: (id, v0..v6, tree, b0, b1, b2)."""
     rng = random.Random(seed)
-    keys = []
-    for t in range(tables):
-        parts = [F.lit(t)]
-        for _ in range(2):
-            a = [rng.gauss(0, 1) for _ in SOUND]
-            b = rng.uniform(0, width)
-            proj = sum(F.col(f"v{i}") * a[i] for i in range(len(SOUND))) + F.lit(b)
-            parts.append(F.floor(proj / width))
-        keys.append(F.concat_ws(":", *[p.cast("string") for p in parts]))
-    return vecs.select("id", F.explode(F.array(*keys)).alias("key"))
-
-
-def _salt_hot_buckets(keys: DataFrame, max_bucket: int) -> DataFrame:
-    """Split buckets larger than ``max_bucket`` into hash-salted sub-buckets.
-
-    Pairs are formed only within a (sub-)bucket, so no bucket, however hot,
-    emits more than ``max_bucket``^2 pairs; every member keeps at least
-    ``max_bucket`` - 1 candidates from it.
-    """
-    keys = checkpointed(keys)
-    hot = (keys.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > max_bucket))
-    if hot.limit(1).count() == 0:
-        return keys
-    parts = F.ceil(F.col("_n") / F.lit(max_bucket))
-    salt = F.pmod(F.xxhash64("id"), parts.cast("long"))
-    return (keys.join(hot, "key", "left")
-            .withColumn("key", F.when(F.col("_n").isNotNull(), F.concat_ws("#", "key", salt.cast("string")))
-                        .otherwise(F.col("key")))
-            .drop("_n"))
-
-
-def approx_neighbors(vecs: DataFrame, k: int = 10, tables: int = 8, width: float | None = None,
-                     seed: int = 17, max_rounds: int = 12, max_bucket: int = 2000) -> DataFrame:
-    """Up to k neighbours per id from LSH candidates, with exact distances."""
+    along = lambda: sum(F.col(v) * rng.gauss(0, 1) for v in VECTOR)
+    rows = points.select("id", *VECTOR, F.explode(F.array(*[
+        F.struct(F.lit(t).alias("tree"), *[along().alias(f"p{j}") for j in range(3)]) for t in range(trees)])).alias("_t"))
+    rows = rows.select("id", *VECTOR, "_t.*")
+    ways = max(1, round((points.count() / leaf) ** (1 / 3)))
+    keys = ["tree"]
+    for j in range(3):
+        cuts = rows.groupBy(*keys).agg(F.percentile_approx(f"p{j}", [i / ways for i in range(1, ways)] or [0.5], 1000)
+                                       .alias("_cuts"))
+        place = F.col(f"p{j}")
+        at = F.size(F.filter("_cuts", lambda c: c < place)) if ways > 1 else F.lit(0)
+        rows = rows.join(cuts, keys).withColumn(f"b{j}", at).drop("_cuts")
+        keys.append(f"b{j}")
+    return rows.select("id", *VECTOR, *keys)
+
+
+def _near_points(points: DataFrame, k: int, trees: int, leaf: int, seed: int) -> DataFrame:
+    leaves = checkpointed(_leaves(points, trees, leaf, seed))
+    keys = ["tree", "b0", "b1", "b2"]
+    side = lambda p: leaves.select(*keys, F.col("id").alias(f"{p}_id"), *[F.col(v).alias(p + v[1:]) for v in VECTOR])
+    pairs = side("x").join(side("y"), keys).where("x_id != y_id").select("tree", "x_id", "y_id", _dist("x", "y").alias("d"))
+    w = Window.partitionBy("tree", "x_id").orderBy("d", "y_id")
+    found = checkpointed(pairs.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k)
+                         .select("x_id", "y_id").distinct())
+    best = lambda c: _pairs_ranked(c.join(_prefixed(points, "x"), "x_id").join(_prefixed(points, "y"), "y_id"), k)
+    near = checkpointed(best(found)).select(F.col("track_id").alias("x_id"), F.col("neighbor_id").alias("y_id"))
+    onward = (near.join(near.select(F.col("x_id").alias("y_id"), F.col("y_id").alias("z_id")), "y_id")
+              .where("x_id != z_id").select("x_id", F.col("z_id").alias("y_id")))
+    return best(near.unionByName(onward).distinct())
+
+
+def approx_neighbors(vecs: DataFrame, k: int = 10, trees: int = 8, leaf: int = 100, seed: int = 17) -> DataFrame:
+    """Up to k neighbours per id, with exact distances, nearly all of them among the true nearest."""
     vecs = checkpointed(vecs)
-    n = vecs.count()
-    need = min(k, max(n - 1, 0))
-    if need == 0:
-        return _pairs_ranked(_prefixed(vecs, "x").join(_prefixed(vecs, "y"), F.lit(False)), k)
-    width = width or max(0.05, 1.2 * (k / n) ** (1.0 / len(SOUND)))
-    pending = vecs.select("id")
-    found = None
-    for _ in range(max_rounds):
-        keys = _salt_hot_buckets(_lsh_keys(vecs, width, tables, seed), max_bucket)
-        qk = keys.join(pending, "id", "left_semi")
-        cand = (qk.alias("q").join(keys.alias("c"), "key")
-                .where(F.col("q.id") != F.col("c.id"))
-                .select(F.col("q.id").alias("x_id"), F.col("c.id").alias("y_id")).distinct())
-        pairs = (cand.join(_prefixed(vecs, "x"), "x_id").join(_prefixed(vecs, "y"), "y_id"))
-        ranked = checkpointed(_pairs_ranked(pairs, k))
-        counts = ranked.groupBy("track_id").agg(F.count(F.lit(1)).alias("c"))
-        done = counts.where(F.col("c") >= need).select(F.col("track_id").alias("id"))
-        kept = ranked.join(done.withColumnRenamed("id", "track_id"), "track_id", "left_semi")
-        found = kept if found is None else found.unionByName(kept)
-        pending = checkpointed(pending.join(done, "id", "left_anti"))
-        if pending.limit(1).count() == 0:
-            break
-        width *= 2
-    return found
+    points = checkpointed(_points(vecs, k))
+    return _for_every_id(vecs, points, _near_points(points, k, trees, leaf, seed), k)
 
 
 PIVOTS = ((0.0,) * 7, (1.0,) * 7, (1.0, 0.0, 1.0, 0.0, 1.0, 0.0, 1.0), (0.0, 1.0, 0.0, 1.0, 0.0, 1.0, 0.0))
 
 
 def exact_neighbors(vecs: DataFrame, k: int = 10, seed: int = 17) -> DataFrame:
-    """Exact k nearest neighbours (ties by neighbour id), pruned with pivot distances.
-
-    Points are indexed by a grid over their distances to four pivots; a query
-    visits the cells its box of half-width r(x) touches and keeps candidates
-    whose pivot distances all lie within r(x) of its own.
-    """
+    """Exact k nearest neighbours per id, ties by neighbour id; fewer if fewer exist."""
     vecs = checkpointed(vecs)
-    approx = approx_neighbors(vecs, k, seed=seed)
-    radius = approx.groupBy("track_id").agg(F.max("distance").alias("r"))
-
-    def pdist(p):
-        return F.sqrt(sum((F.col(f"v{i}") - F.lit(p[i])) ** 2 for i in range(len(SOUND))))
-    pcols = [f"p{j}" for j in range(len(PIVOTS))]
-    indexed = checkpointed(vecs.select("*", *[pdist(p).alias(c) for p, c in zip(PIVOTS, pcols)]))
-    # Cell width of about the typical neighbour radius keeps each query's box to a few cells.
-    cell = max(1e-3, radius.agg(F.expr("percentile_approx(r, 0.5)")).first()[0] or 0.1)
-    ccols = [f"c{j}" for j in range(len(PIVOTS))]
-    pts = indexed.select("*", *[F.floor(F.col(p) / cell).alias(c) for p, c in zip(pcols, ccols)])
-    q = pts.join(radius.withColumnRenamed("track_id", "id"), "id").select("id", "r", *pcols)
+    points = checkpointed(_points(vecs, k))
+    found = _near_points(points, k, 8, 100, seed).groupBy(F.col("track_id").alias("id")).agg(
+        F.count("*").alias("n"), F.max("distance").alias("r"))
+    # Points with too few neighbours so far look everywhere.
+    everywhere = math.sqrt(len(SOUND))
+    radius = F.when(F.col("n") >= k, F.col("r")).otherwise(everywhere) + MARGIN
+    level = F.greatest(F.ceil(F.log2("r")), F.lit(-20)).cast("int")
+    pcols, ccols = ([f"{c}{j}" for j in range(len(PIVOTS))] for c in "pc")
+    to_pivot = lambda p: F.sqrt(sum((F.col(v) - F.lit(x)) ** 2 for v, x in zip(VECTOR, p)))
+    placed = points.select("id", *[to_pivot(p).alias(c) for p, c in zip(PIVOTS, pcols)])
+    asked = checkpointed(placed.join(found, "id", "left").withColumn("r", F.coalesce(radius, F.lit(everywhere + MARGIN)))
+                         .withColumn("level", level))
+    # Radii lie between 2^-20 and 2^2: a handful of grids.
+    levels = [r["level"] for r in asked.select("level").distinct().collect()]
+    cell = F.pow(F.lit(2.0), F.col("level"))
+    grid = placed.withColumn("level", F.explode(F.array(*[F.lit(x) for x in levels]))) if levels else asked.limit(0)
+    grid = grid.select(F.col("id").alias("y_id"), "level", *[F.col(p).alias(f"y{p}") for p in pcols],
+                       *[F.floor(F.col(p) / cell).alias(c) for p, c in zip(pcols, ccols)])
     for p, c in zip(pcols, ccols):
-        q = q.withColumn(c, F.explode(F.sequence(F.floor((F.col(p) - F.col("r")) / cell),
-                                                 F.floor((F.col(p) + F.col("r")) / cell))))
-    near = F.lit(True)
+        asked = asked.withColumn(c, F.explode(F.sequence(
+            F.floor((F.col(p) - F.col("r")) / cell), F.floor((F.col(p) + F.col("r")) / cell))))
+    inside = F.lit(True)
     for p in pcols:
-        near = near & (F.abs(F.col(f"q.{p}") - F.col(f"c.{p}")) <= F.col("q.r"))
-    cand = (q.alias("q").join(pts.alias("c"), ccols)
-            .where((F.col("q.id") != F.col("c.id")) & near)
-            .select(F.col("q.id").alias("x_id"), F.col("c.id").alias("y_id"), F.col("q.r").alias("r")))
-    pairs = cand.join(_prefixed(vecs, "x"), "x_id").join(_prefixed(vecs, "y"), "y_id")
-    within = pairs.where(_dist("x", "y") <= F.col("r") + 1e-12)
-    return _pairs_ranked(within, k)
+        inside = inside & (F.abs(F.col(p) - F.col(f"y{p}")) <= F.col("r"))
+    pairs = asked.withColumnRenamed("id", "x_id").join(grid, ["level", *ccols]).where(inside & (F.col("x_id") != F.col("y_id")))
+    pairs = (pairs.select("x_id", "y_id", "r").join(_prefixed(points, "x"), "x_id").join(_prefixed(points, "y"), "y_id")
+             .where(_dist("x", "y") <= F.col("r")))
+    return _for_every_id(vecs, points, _pairs_ranked(pairs, k), k)

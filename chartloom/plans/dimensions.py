@@ -20,7 +20,9 @@ def read_snapshot(spark: SparkSession, store: str, version: int) -> DataFrame |
     """The stored snapshot ``version``, or None when it does not exist."""
     try:
         return spark.read.parquet(f"{store}/version={version}")
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
