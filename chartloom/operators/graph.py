@@ -62,10 +62,11 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label): the smallest node reachable from each node of the undirected ``edges`` (src, dst).
 
-    Each round hooks every node to its smallest neighbour, shortens the paths
-    that this makes, and carries the edges over to what the nodes hang on.
-    Only nodes smaller than all their neighbours remain, at most half, so the
-    rounds grow with the logarithm of the node count, on long chains as well.
+    Each round hooks every node to its smallest neighbour, halves the paths that
+    this makes until every node hangs on the end of its own, and carries the
+    edges over to those ends. They are nodes smaller than all their neighbours,
+    at most half, so the rounds grow with the logarithm of the node count, and
+    the halvings with that of the path length, on long chains as well.
     Nodes with no edge to another node aren't returned.
     """
     pair = lambda a, b: [F.least(a, b).alias("src"), F.greatest(a, b).alias("dst")]
@@ -74,10 +75,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not left.isEmpty():
         both = left.unionByName(left.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         up = stored(both.groupBy(F.col("src").alias("node")).agg(F.least("node", F.min("dst")).alias("up")), "hooks")
-        for _ in range(2):
+        moved = True
+        while moved:
             above = up.select(F.col("node").alias("up"), F.col("up").alias("top"))
-            up = up.join(above, "up").select("node", F.col("top").alias("up"))
-        up = stored(up, "hooks")
+            up = stored(up.join(above, "up").select("node", F.col("top").alias("up"), (F.col("up") != F.col("top"))
+                                                    .alias("moved")), "hooks")
+            moved = not up.where("moved").isEmpty()
         if labels is None:
             labels = up.select("node", F.col("up").alias("label"))
         else:
