@@ -1,4 +1,4 @@
-"""Exact set-similarity join of documents on word shingles.
+"""Set-similarity join of documents on word shingles.
 
 Two documents link when their shingle sets overlap enough. Finding the links is
 a T-occurrence search: among the inverted lists of a document's shingles, which
@@ -6,11 +6,10 @@ other documents occur in at least T? DivideSkip (Li, Lu and Lu, 2008) merges
 the short lists, and probes the long ones by binary search for the few
 documents that the short ones leave.
 
-Such a search needs all lists of its documents in one place. To get documents
-that may link into one place, the shingle space is cut into parts, more than a
-linked pair can have differences. Such a pair agrees on at least one part, so
-grouping by equal parts loses no link, whereas passages or single shingles that
-many documents share don't bring them together.
+Such a search needs all lists of its documents in one place. Documents that may
+link get there by bands of min-hashes (Broder, 1997): a fixed number of keys per
+document, however long, one of which a linked pair shares but for a chance of
+``MISSED``. Texts that only have a passage in common rarely share one.
 """
 
 from __future__ import annotations
@@ -20,12 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.llm.common import mix, python_ready, small_side, some_rows
+from chartloom.llm.common import mix, python_ready, small_side
 from chartloom.operators.graph import connected_components
 from chartloom.session import Scratch, stored
 
 #: Documents whose lists one task searches together.
 BLOCK = 2000
+#: Chance that two documents right at the similarity asked for are never compared. It falls fast above.
+MISSED = 1e-6
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _IS_WORD = np.array([b not in b" \t\n\x0b\x0c\r" for b in range(256)])
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -48,66 +49,26 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(mix(out))
 
 
-def _level(k: int, percent: int) -> tuple[int, int, int, int]:
-    """Of size class ``k``: its largest set, its number of parts, the fewest shingles of a strong part, and how many
-    parts may be weaker. No parts: sets of that size link only if they are equal."""
-    top, low = int(4 * 1.3**(k + 1)), int(4 * 1.3**k)
-    differences = 2 * top * (100 - percent) // (100 + percent)
-    if not differences:
-        return top, 0, 0, 0
-    for strong in (2, 1):
-        spare = 0
-        for _ in range(20):
-            # Up to a fifth of a text may be shingles that many others have.
-            each = 0.8 * (low + top) / 2 / (differences + 1 + spare)
-            mean = (differences + 1 + spare) * np.exp(-each) * (1 + each * (strong - 1))
-            spare = int(np.ceil(mean + 2 * np.sqrt(mean)))
-        if spare <= 0.4 * differences:
-            break
-    return top, differences + 1 + spare, strong, spare
-
-
-def size_classes(percent: int, largest: int = 1 << 40) -> list[tuple[int, int, int, int]]:
-    """How to cut the sets of each size class, up to sets of ``largest`` shingles."""
-    out = [_level(0, percent)]
-    while out[-1][0] * percent < largest * 100:
-        out.append(_level(len(out), percent))
-    return out
+def band_shape(percent: int) -> tuple[int, int]:
+    """(bands, min-hashes in each) that bring pairs of this similarity together but for a chance of ``MISSED``."""
+    alike = min(percent / 100, 0.97)
+    rows = max(1, round(-1.3 / np.log(alike)))
+    return int(np.ceil(np.log(MISSED) / np.log1p(-alike**rows))), rows
 
 
-def parts(found: np.ndarray, percent: int, classes: list[tuple[int, int, int, int]], common: np.ndarray) -> np.ndarray:
-    """Hashes of the parts of a set of shingles; two sets that link have one in common, unless they are equal.
+def band_keys(found: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """One key per band of a set of shingles. ``factors`` (bands x min-hashes) are odd 32-bit numbers.
 
-    A pair's size class is that of its larger set, so a set is cut for every
-    class that a partner of its size or more can have. Parts with hardly a
-    shingle outside ``common`` would bring unrelated texts together. They are
-    weak and left out if the class has parts to spare for them all, so that a
-    linked pair still agrees on another. Otherwise only empty parts are left
-    out, and if there are too many of those, nothing is.
+    Multiplying by an odd number puts the shingles in another order, whose first one is the min-hash.
     """
-    n, k, out = len(found), 0, []
-    while classes[k][0] < n:
-        k += 1
-    scattered = mix(found ^ _STEP)
-    at = np.searchsorted(common, found)
-    rare = (common[np.minimum(at, len(common) - 1)] != found).astype(np.int64) if len(common) else np.ones(n, np.int64)
-    while True:
-        top, count, least, spare = classes[k]
-        if count:
-            part = ((found >> np.uint64(33)) * np.uint64(count) >> np.uint64(31)).astype(np.int64)
-            # ``found`` is sorted, so its parts are already together.
-            begins = np.flatnonzero(np.diff(part, prepend=-1))
-            keys = mix(np.add.reduceat(scattered, begins) + _STEP * (part[begins] + (k << 32)).astype(np.uint64))
-            strong = np.add.reduceat(rare, begins) >= least
-            if count - strong.sum() <= spare:
-                keys = keys[strong]
-            elif count - len(keys) > spare:
-                empty = np.setdiff1d(np.arange(count), part[begins])
-                out.append(mix(_STEP * (empty + (k << 32)).astype(np.uint64)))
-            out.append(keys)
-        if top * percent >= n * 100:
-            return np.concatenate(out) if out else np.zeros(0, np.uint64)
-        k += 1
+    short, flat = (found >> np.uint64(32)).astype(np.uint32)[:, None], factors.ravel()
+    least = np.full(len(flat), 0xFFFFFFFF, np.uint32)
+    for at in range(0, len(short), 512):
+        np.minimum(least, (short[at:at + 512] * flat).min(0), out=least)
+    keys = np.arange(len(factors), dtype=np.uint64)
+    for column in least.reshape(factors.shape).T:
+        keys = mix(keys * _STEP + column)
+    return keys
 
 
 def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -154,21 +115,6 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return out
 
 
-def common_shingles(documents: DataFrame, size: int, sample_rows: int = 5000) -> np.ndarray:
-    """Sorted hashes of shingles that at least three texts have among about ``sample_rows`` rows.
-
-    They only steer which documents are searched together, never what links.
-    """
-    def run(batches):
-        for batch in batches:
-            found = [shingles(t.as_py(), size) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["shingle"])
-
-    sample = some_rows(documents.select("text"), sample_rows).where(F.length("text") > 0).distinct()
-    rows = sample.mapInArrow(run, "shingle long").groupBy("shingle").count().where("count > 2").select("shingle").toArrow()
-    return np.sort(np.array(rows.column(0), np.int64).view(np.uint64))
-
-
 def similarity_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Per row of ``documents`` (doc_id, text): doc_id, n_shingles and component_id.
 
@@ -182,7 +128,7 @@ def similarity_groups(documents: DataFrame, size: int = 5, percent: int = 80) ->
     spark = documents.sparkSession
     python_ready(spark)
     docs = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    classes, common = size_classes(percent), common_shingles(docs, size)
+    factors = np.random.default_rng(5).integers(0, 1 << 31, band_shape(percent), np.uint32) * np.uint32(2) + np.uint32(1)
 
     def describe(batches):
         for batch in batches:
@@ -192,10 +138,10 @@ def similarity_groups(documents: DataFrame, size: int = 5, percent: int = 80) ->
                 sizes.append(len(found))
                 # Equal sets are one node, however many documents have them.
                 nodes.append(int(mix(mix(found ^ np.uint64(77)).sum(keepdims=True)).view(np.int64)[0]) if len(found) else None)
-                keys.append(parts(found, percent, classes, common).view(np.int64) if len(found) else [])
+                keys.append(band_keys(found, factors).view(np.int64) if len(found) else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("key"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "key", "n_shingles", "node", "parts"])
+                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "key", "n_shingles", "node", "bands"])
 
     def sets(batches):
         for batch in batches:
@@ -211,13 +157,13 @@ def similarity_groups(documents: DataFrame, size: int = 5, percent: int = 80) ->
 
     with Scratch(spark) as scratch:
         described = scratch.stored(docs.mapInArrow(
-            describe, f"doc_id {dict(docs.dtypes)['doc_id']}, key long, n_shingles long, node long, parts array<long>"),
-            "shingle-parts")
-        # Documents that agree on a part may link. Each is tied to the smallest of them, not to all.
-        by_part = described.select("node", F.explode("parts").alias("part"))
-        shared = scratch.stored(by_part.groupBy("part").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-                                .where("hub != last").select("part", "hub"), "shared-parts")
-        ties = by_part.join(small_side(shared, 500_000), "part").where("node != hub").select(
+            describe, f"doc_id {dict(docs.dtypes)['doc_id']}, key long, n_shingles long, node long, bands array<long>"),
+            "shingle-bands")
+        # Documents that share a band may link. Each is tied to the smallest of them, not to all.
+        by_band = described.select("node", F.explode("bands").alias("band"))
+        shared = scratch.stored(by_band.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+                                .where("hub != last").select("band", "hub"), "shared-bands")
+        ties = by_band.join(small_side(shared, 500_000), "band").where("node != hub").select(
             F.col("node").alias("src"), F.col("hub").alias("dst"))
         maybe = connected_components(ties)
 
