@@ -4,7 +4,8 @@
   winning. Merging is associative in time order, so applying the same
   inputs again, or in batches, gives the same table.
 * Artist follower history (type 2): validity intervals of (popularity,
-  followers), consecutive equal observations collapsed.
+  followers), consecutive equal observations collapsed. They are derived from
+  all observations, so batches may arrive in any order.
 
 Both merges are grouped aggregates / windows keyed by id, so they spread
 over the cluster; stored versions are written as new snapshot folders.
@@ -60,18 +61,19 @@ def artist_observations(catalog_artists: DataFrame, responses: DataFrame) -> Dat
     return cat.unionByName(look)
 
 
-def merge_history(current: DataFrame | None, observations: DataFrame) -> DataFrame:
-    """Rebuild validity intervals from stored history rows plus new observations."""
-    obs = observations
-    if current is not None:
-        obs = current.select("artist_id", F.col("valid_from").alias("time"), "popularity",
-                             "followers").unionByName(observations)
+def merge_observations(current: DataFrame | None, observations: DataFrame) -> DataFrame:
+    """Stored observations plus new ones, each once. All are kept, as one that arrives late may split an interval."""
+    return (observations if current is None else current.unionByName(observations)).distinct()
+
+
+def history_intervals(observations: DataFrame) -> DataFrame:
+    """Validity intervals of (popularity, followers) per artist; consecutive equal observations are one interval."""
     w = Window.partitionBy("artist_id").orderBy(
         "time", F.col("followers").asc_nulls_first(), F.col("popularity").asc_nulls_first())
     prev_pop, prev_fol = F.lag("popularity").over(w), F.lag("followers").over(w)
     first = F.row_number().over(w) == 1
     changed = first | ~(prev_pop.eqNullSafe(F.col("popularity")) & prev_fol.eqNullSafe(F.col("followers")))
-    kept = obs.withColumn("_keep", changed).where("_keep")
+    kept = observations.withColumn("_keep", changed).where("_keep")
     nxt = F.lead("time").over(w)
     return kept.select("artist_id", F.col("time").alias("valid_from"), nxt.alias("valid_to"),
                        "popularity", "followers", nxt.isNull().alias("is_current"))

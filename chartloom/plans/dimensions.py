@@ -40,9 +40,9 @@ def upsert_tracks(spark: SparkSession, store: str, version: int, updates: DataFr
 
 
 def upsert_history(spark: SparkSession, store: str, version: int, observations: DataFrame) -> DataFrame:
-    """Merge observations into snapshot ``version - 1`` of the history and store ``version``."""
-    merged = dimensions.merge_history(read_snapshot(spark, store, version - 1), observations)
-    return write_snapshot(merged, store, version)
+    """Add observations to snapshot ``version - 1``, store snapshot ``version`` and return the history it gives."""
+    merged = dimensions.merge_observations(read_snapshot(spark, store, version - 1), observations)
+    return dimensions.history_intervals(write_snapshot(merged, store, version))
 
 
 def track_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
