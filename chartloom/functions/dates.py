@@ -13,12 +13,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def chart_date_from_file(c) -> Column:
-    """First YYYY-MM-DD in a file name as a DATE; null when there is none."""
+def chart_date_from_file(c, fallback_date: Column | None = None) -> Column:
+    """First YYYY-MM-DD in a file name as a DATE; ``fallback_date``, or null without one, when there is none."""
     s = F.regexp_extract(_col(c), FILE_DATE_PATTERN, 1)
     # The pattern guarantees yyyy-MM-dd, so a plain (fast) cast parses it;
     # try_cast turns impossible dates such as 2026-13-45 into null.
-    return F.when(s != "", s.try_cast("date"))
+    found = F.when(s != "", s.try_cast("date"))
+    return found if fallback_date is None else F.coalesce(found, fallback_date.cast("date"))
 
 
 def chart_name(c) -> Column:

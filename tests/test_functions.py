@@ -61,3 +61,9 @@ def test_chart_calendar_with_locators(spark):
     assert [r.chart_date for r in rows] == [dt.date(2026, 5, 28), dt.date(2026, 5, 21), dt.date(2026, 5, 14)]
     assert rows[0].locator == "https://charts.example/regional-vn/weekly/2026-05-28"
     assert chart_calendar(anchors, "anchor", 0).count() == 0
+
+
+def test_files_without_a_date_take_the_fallback(spark):
+    df = spark.createDataFrame([("regional-vn-weekly-2026-05-28.csv",), ("regional-vn-weekly.csv",), (None,)], "f string")
+    days = df.select(chart_date_from_file("f", F.lit("2026-06-04")).cast("string").alias("d")).collect()
+    assert [r["d"] for r in days] == ["2026-05-28", "2026-06-04", "2026-06-04"]
