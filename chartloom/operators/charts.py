@@ -7,14 +7,13 @@ These helpers give each job the rows it should see:
 * ``dated_rows``: rows whose file name holds a chart date, copies once.
 * ``current_rows``: per chart and week only the newest landed file.
 
-Copies are removed with an aggregate first, so partial aggregation collapses
-any pile of repeated rows before the shuffle; the per-week choice of file
-is then a window over one chart-week, a group bounded by the chart size.
+The newest file of each chart-week is found among the distinct files, a short
+list, and joined to the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.dates import chart_date_from_file, chart_name
@@ -50,15 +49,18 @@ def dated_rows(chart_entries: DataFrame) -> DataFrame:
     return distinct_rows(with_chart_keys(chart_entries).where(F.col("chart_date").isNotNull()))
 
 
-def current_rows(chart_entries: DataFrame) -> DataFrame:
-    """Rows of the newest file (greatest file_modified, then source_file) per chart-week."""
-    rows = dated_rows(chart_entries)
-    newest = F.max(F.struct("file_modified", "source_file")).over(
-        Window.partitionBy("chart", "chart_date"))
-    return (rows.withColumn("_newest", newest)
-                .where((F.col("file_modified") == F.col("_newest.file_modified"))
-                       & (F.col("source_file") == F.col("_newest.source_file")))
-                .drop("_newest"))
+def current_rows(chart_entries: DataFrame, *columns: str) -> DataFrame:
+    """Rows of the newest file (greatest file_modified, then source_file) per chart-week, copies once.
+
+    With ``columns``, only these, the row key and the chart keys are returned.
+    Copies are then removed by hashing, where whole rows have to be sorted.
+    """
+    files = with_chart_keys(chart_entries.select("source_file", "file_modified").distinct())
+    newest = (files.where(F.col("chart_date").isNotNull()).groupBy("chart", "chart_date")
+              .agg(F.max(F.struct("file_modified", "source_file")).alias("f")).select("chart", "chart_date", "f.*"))
+    rows = chart_entries.select(*dict.fromkeys((*ROW_KEY, *columns))) if columns else chart_entries
+    current = rows.join(newest, ["source_file", "file_modified"])
+    return current.distinct() if columns else distinct_rows(current)
 
 
 def with_track_id(df: DataFrame, uri_col: str = "uri") -> DataFrame:

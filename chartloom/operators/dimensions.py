@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartloom.operators.ingest import union_batches
 from chartloom.sources.payloads import ARTIST_DOC_SCHEMA, TRACK_DOC_SCHEMA, successful_docs
 
 DIM_COLUMNS = ("id", "name", "popularity", "duration_ms", "explicit", "album_id", "release_date",
@@ -39,12 +40,12 @@ def track_updates(catalog_tracks: DataFrame, responses: DataFrame) -> DataFrame:
            .select(*_track_row("doc", F.col("fetched_at"), "catalog", F.lit(None).cast("string"))))
     look = successful_docs(responses, "tracks", TRACK_DOC_SCHEMA).select(
         *_track_row("doc", F.col("received_at"), "lookup", F.col("request_key")))
-    return cat.unionByName(look)
+    return union_batches(cat, look)
 
 
 def merge_tracks(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     """Newest row per id: later updated_at, then lookup over catalogue, then greater request_key."""
-    rows = updates if current is None else current.unionByName(updates)
+    rows = union_batches(current, updates)
     order = F.struct("updated_at", (F.col("source") == "lookup").alias("_l"), "request_key")
     cols = [c for c in rows.columns if c != "id"]
     return (rows.groupBy("id").agg(F.max_by(F.struct(*cols), order).alias("r")).select("id", "r.*"))
@@ -58,12 +59,12 @@ def artist_observations(catalog_artists: DataFrame, responses: DataFrame) -> Dat
     look = successful_docs(responses, "artists", ARTIST_DOC_SCHEMA).select(
         F.col("doc.id").alias("artist_id"), F.col("received_at").alias("time"),
         F.col("doc.popularity").alias("popularity"), F.col("doc.followers.total").alias("followers"))
-    return cat.unionByName(look)
+    return union_batches(cat, look)
 
 
 def merge_observations(current: DataFrame | None, observations: DataFrame) -> DataFrame:
     """Stored observations plus new ones, each once. All are kept, as one that arrives late may split an interval."""
-    return (observations if current is None else current.unionByName(observations)).distinct()
+    return union_batches(current, observations).distinct()
 
 
 def history_intervals(observations: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def artist_collab_pairs(chart_entries: DataFrame, catalog_tracks: DataFrame) ->
     Streams are first summed per track, then each track's credit list (a few
     artists) yields its pairs, so no row-level fan-out happens.
     """
-    rows = current_with_ids(chart_entries).where(F.col("track_id").isNotNull())
+    rows = current_with_ids(chart_entries, "uri", "streams").where(F.col("track_id").isNotNull())
     per_track = rows.groupBy("track_id").agg(F.sum("streams").alias("streams"))
     sets = track_artist_sets(per_track.select("track_id"), catalog_tracks)
     pairs = (sets.join(per_track, "track_id")

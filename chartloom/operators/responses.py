@@ -60,8 +60,11 @@ def calls(responses: DataFrame) -> DataFrame:
                  Window.partitionBy(*CALL_KEY, "_call"))))
 
 
-def request_outcomes(responses: DataFrame) -> DataFrame:
-    """Decide each call: ok, not_found, error, or exhausted after the allowed attempts."""
+def request_outcomes(responses: DataFrame, strict: bool = False) -> DataFrame:
+    """Decide each call: ok, not_found, error, or exhausted after the allowed attempts.
+
+    With ``strict``, a call that ends in an error fails the job instead.
+    """
     c = calls(responses)
     limit = _policy_limit(F.col("endpoint"))
     walked = c.where(F.col("seq") <= limit)
@@ -78,7 +81,8 @@ def request_outcomes(responses: DataFrame) -> DataFrame:
     outcome = (F.when(~decided, "exhausted")
                .when(F.col("_d.status") == 200, "ok")
                .when(F.col("_d.status") == 404, "not_found")
-               .otherwise("error"))
+               .otherwise(F.raise_error(F.concat_ws(" ", F.lit("failed call:"), *CALL_KEY, F.lit("status"), "_d.status"))
+                          if strict else F.lit("error")))
     return agg.select(
         *CALL_KEY, "started_at", outcome.alias("outcome"),
         F.when(decided, F.col("_d.attempt")).alias("deciding_attempt"),

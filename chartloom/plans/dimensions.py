@@ -3,7 +3,7 @@
 Each run reads the newest stored snapshot (if any), merges the inputs and
 writes the result as the next snapshot folder, so a failed run never
 damages the previous version and rerunning with the same inputs gives an
-identical table.
+identical table. ``out`` names the store; without it a job starts a new one.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.operators import dimensions
-from chartloom.session import scratch_path
+from chartloom.session import next_version, scratch_path
 from chartloom.sources.tables import read_table
 
 
@@ -45,16 +45,18 @@ def upsert_history(spark: SparkSession, store: str, version: int, observations:
     return dimensions.history_intervals(write_snapshot(merged, store, version))
 
 
-def track_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_dimension_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Current track dimension from the catalogue and every successful track lookup."""
     updates = dimensions.track_updates(read_table(spark, data_dir, "catalog_tracks"),
                                        read_table(spark, data_dir, "api_responses"))
-    dim = upsert_tracks(spark, scratch_path(spark, "track_dimension"), 1, updates)
+    store = out or scratch_path(spark, "track_dimension")
+    dim = upsert_tracks(spark, store, next_version(spark, store), updates)
     return dim.select(*dimensions.DIM_COLUMNS)
 
 
-def artist_follower_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def artist_follower_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Artist popularity and follower history with validity intervals."""
     obs = dimensions.artist_observations(read_table(spark, data_dir, "catalog_artists"),
                                         read_table(spark, data_dir, "api_responses"))
-    return upsert_history(spark, scratch_path(spark, "artist_follower_history"), 1, obs)
+    store = out or scratch_path(spark, "artist_follower_history")
+    return upsert_history(spark, store, next_version(spark, store), obs)

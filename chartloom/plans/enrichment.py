@@ -1,11 +1,15 @@
-"""Weekly enrichment jobs: chart rows joined with catalogue and lookup data."""
+"""Weekly enrichment jobs: chart rows joined with catalogue and lookup data.
+
+Jobs that store their result take ``out``, the folder to keep it in. A rerun
+with the same folder updates it; without one, a fresh folder is used.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.operators import enrich, responses
-from chartloom.session import checkpointed, scratch_path
+from chartloom.session import scratch_path
 from chartloom.sources.sinks import append_new_by_date, read_back, replace_by_date
 from chartloom.sources.tables import read_table
 
@@ -14,53 +18,49 @@ def _t(spark, d, name):
     return read_table(spark, d, name)
 
 
-def _store_by_date(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Materialise the result once, store it as JSON Lines per chart date, return the rows.
-
-    The checkpoint makes the JSON export and the returned rows come from one
-    computation; the export replaces exactly the dates it contains.
-    """
-    done = checkpointed(df)
-    replace_by_date(done, scratch_path(spark, name))
-    return done
+def _store_by_date(spark: SparkSession, df: DataFrame, out: str | None, name: str) -> DataFrame:
+    """Store a result as JSON Lines per chart date, replacing the dates it contains, and return what is stored."""
+    out = out or scratch_path(spark, name)
+    replace_by_date(df, out)
+    return read_back(spark, out, df)
 
 
-def artist_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+def artist_credits(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Credit fan-out over the catalogue, stored as JSON Lines per chart date."""
     df = enrich.artist_credits(_t(spark, data_dir, "chart_entries"),
                                _t(spark, data_dir, "catalog_tracks"),
                                _t(spark, data_dir, "catalog_artists"))
-    return _store_by_date(spark, df, "artist_credits")
+    return _store_by_date(spark, df, out, "artist_credits")
 
 
-def chart_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Chart rows with audio features, appended per chart date without repeats."""
     df = enrich.chart_features(_t(spark, data_dir, "chart_entries"),
                                _t(spark, data_dir, "audio_features"))
-    out = scratch_path(spark, "chart_features")
+    out = out or scratch_path(spark, "chart_features")
     append_new_by_date(df, out, ["source_file", "rank"])
     return read_back(spark, out, df)
 
 
-def track_info(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_info(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Track metadata per chart date from lookup responses, stored per date."""
     df = responses.track_info(_t(spark, data_dir, "chart_entries"),
                               _t(spark, data_dir, "api_responses"))
-    return _store_by_date(spark, df, "track_info")
+    return _store_by_date(spark, df, out, "track_info")
 
 
-def lookup_artist_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_artist_credits(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Credit fan-out from lookup responses, stored per chart date."""
     df = responses.lookup_artist_credits(_t(spark, data_dir, "chart_entries"),
                                          _t(spark, data_dir, "api_responses"))
-    return _store_by_date(spark, df, "lookup_artist_credits")
+    return _store_by_date(spark, df, out, "lookup_artist_credits")
 
 
-def response_chart_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_chart_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Chart rows with features from lookup responses; request batches stored beside them."""
     chart = _t(spark, data_dir, "chart_entries")
     df = responses.response_chart_features(chart, _t(spark, data_dir, "api_responses"))
-    out = scratch_path(spark, "response_chart_features")
+    out = out or scratch_path(spark, "response_chart_features")
     responses.feature_request_batches(chart).write.mode("overwrite").parquet(out + "/batches")
     append_new_by_date(df, out + "/features", ["source_file", "rank"])
     return read_back(spark, out + "/features", df)

@@ -96,3 +96,23 @@ def chart_week_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuilt peak, previous rank and weeks on chart per row, with agreement."""
     return trends.chart_history_rebuild(_c(spark, data_dir))
+
+
+def chart_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audio features of charted tracks beside their weeks on each chart, and how strongly both go together."""
+    return trends.chart_feature_history(_c(spark, data_dir), read_table(spark, data_dir, "audio_features"))
+
+
+def breakout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks whose streams grow unusually fast for their chart and week."""
+    return trends.breakout_scores(_c(spark, data_dir))
+
+
+def chart_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long new entries stay on each chart."""
+    return trends.chart_survival(_c(spark, data_dir))
+
+
+def market_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which charts list shared tracks first, per pair of charts."""
+    return trends.market_lead_lag(_c(spark, data_dir))

@@ -3,9 +3,9 @@
 State per (endpoint, request_key, page_no) keeps the distinct attempts seen
 so far; each update re-splits them into calls (a call starts at an
 attempt-1 row, by received_at) and re-decides every call under the
-endpoint's retry policy, so late or repeated attempts are handled. All calls
-of an updated key are appended to a change log under a new key version;
-the current outcomes are the newest version of each key.
+endpoint's retry policy, so late or repeated attempts are handled. Calls that
+are new or decided otherwise than before are appended to a change log; the
+current outcomes are the newest version of each call.
 """
 
 from __future__ import annotations
@@ -65,13 +65,15 @@ def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
     if state.exists:
         rec, att, sts, version = state.get
         seen = set(zip((int(x) for x in rec), (int(x) for x in att), (int(x) for x in sts)))
+    decide = lambda tries: decide_calls(endpoint, [(r, a, None if s == NO_STATUS else s) for r, a, s in sorted(tries)])
+    before = set(decide(seen))
     for pdf in batches:
         st = pdf["status"].fillna(NO_STATUS).astype("int64")
         seen.update(zip(pdf["received_us"].astype("int64"), pdf["attempt"].astype("int64"), st))
     ordered = sorted(seen)
     version += 1
     state.update(([a[0] for a in ordered], [a[1] for a in ordered], [a[2] for a in ordered], version))
-    decided = decide_calls(endpoint, [(r, a, None if s == NO_STATUS else s) for r, a, s in ordered])
+    decided = [call for call in decide(seen) if call not in before]
     yield pd.DataFrame({
         "endpoint": [endpoint] * len(decided), "request_key": [request_key] * len(decided),
         "page_no": [page_no] * len(decided), "started_us": [d[0] for d in decided],
@@ -92,9 +94,9 @@ def outcome_stream(responses: DataFrame, log_path: str, checkpoint: str) -> None
 
 
 def current_outcomes(spark: SparkSession, log_path: str) -> DataFrame:
-    """Current call outcomes: the newest version of each call key in the change log."""
+    """Current call outcomes: the newest version of each call in the change log."""
     log = spark.read.schema(OUTPUT_SCHEMA).parquet(log_path)
-    cur = latest_versions(log, ["endpoint", "request_key", "page_no"])
+    cur = latest_versions(log, ["endpoint", "request_key", "page_no", "started_us"])
     return cur.select("endpoint", "request_key", "page_no",
                       F.timestamp_micros("started_us").alias("started_at"), "outcome",
                       "deciding_attempt", "status", "attempts_seen")

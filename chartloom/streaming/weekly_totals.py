@@ -1,75 +1,39 @@
 """Weekly chart totals kept current as chart rows stream in.
 
-State per chart-week (``applyInPandasWithState``) holds the newest file seen
-for that week and the distinct ranks of that file with their streams, so a
-re-downloaded week replaces the earlier copy and repeated rows count once.
-Every update is appended to a change log with a per-week version; the
-current table is the newest version of each week.
+A streaming aggregate keeps the distinct ranks of every landed file, at most a
+chart's length, so repeated rows count once. Files that changed in a
+micro-batch are written to a change log under that batch's number, which a
+replay overwrites. The current table has the newest file of each chart-week.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from chartloom.session import ship_by_value
 
 from chartloom.functions.dates import chart_date_from_file, chart_name
 from chartloom.streaming.common import latest_versions, run_to_end
 
-OUTPUT_SCHEMA = ("chart STRING, chart_date DATE, source_file STRING, entries INT, "
-                 "total_streams BIGINT, null_streams INT, version BIGINT")
-STATE_SCHEMA = ("mod_us BIGINT, source_file STRING, ranks ARRAY<INT>, streams ARRAY<BIGINT>, "
-                "has_streams ARRAY<BOOLEAN>, version BIGINT")
-
-
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    chart, chart_date = key
-    if state.exists:
-        mod_us, source_file, ranks, streams, has, version = state.get
-        kept = {int(r): (int(s), bool(h)) for r, s, h in zip(ranks, streams, has)}
-        best = (int(mod_us), source_file)
-    else:
-        kept, best, version = {}, None, 0
-    for pdf in batches:
-        for row in pdf.sort_values(["mod_us", "source_file"]).itertuples(index=False):
-            fk = (int(row.mod_us), row.source_file)
-            if best is None or fk > best:
-                best, kept = fk, {}
-            if fk == best and int(row.rank) not in kept:
-                null = pd.isna(row.streams)
-                kept[int(row.rank)] = (0 if null else int(row.streams), not null)
-    version += 1
-    ranks = sorted(kept)
-    state.update((best[0], best[1], ranks, [kept[r][0] for r in ranks],
-                  [kept[r][1] for r in ranks], version))
-    yield pd.DataFrame({
-        "chart": [chart], "chart_date": [chart_date], "source_file": [best[1]],
-        "entries": [len(ranks)],
-        "total_streams": [sum(v for v, h in kept.values() if h)],
-        "null_streams": [sum(1 for _, h in kept.values() if not h)],
-        "version": [version]})
+FILE = ("chart", "chart_date", "source_file", "file_modified")
+LOG_SCHEMA = ("chart STRING, chart_date DATE, source_file STRING, file_modified TIMESTAMP, entries INT, "
+              "total_streams BIGINT, null_streams INT, version BIGINT")
 
 
 def weekly_totals_stream(chart_rows: DataFrame, log_path: str, checkpoint: str) -> None:
-    """Maintain the weekly totals change log from a stream of chart_entries rows."""
-    keyed = (chart_rows
-             .withColumn("chart", chart_name("source_file"))
-             .withColumn("chart_date", chart_date_from_file("source_file"))
+    """Maintain the change log of file totals from a stream of chart_entries rows."""
+    files = (chart_rows.withColumn("chart", chart_name("source_file")).withColumn("chart_date", chart_date_from_file("source_file"))
              .where(F.col("chart_date").isNotNull())
-             .select("chart", "chart_date", "source_file",
-                     F.unix_micros("file_modified").alias("mod_us"), "rank", "streams"))
-    ship_by_value()
-    updates = keyed.groupBy("chart", "chart_date").applyInPandasWithState(
-        _update, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    run_to_end(updates.writeStream.format("parquet").option("path", log_path), checkpoint)
+             .groupBy(*FILE).agg(F.collect_set(F.struct("rank", "streams")).alias("rows")))
+    total = F.aggregate("rows", F.lit(0).cast("bigint"), lambda sum_, r: sum_ + F.coalesce(r["streams"], F.lit(0)))
+    totals = files.select(*FILE, F.size("rows").alias("entries"), total.alias("total_streams"),
+                          F.size(F.filter("rows", lambda r: r["streams"].isNull())).alias("null_streams"))
+    run_to_end(totals.writeStream.outputMode("update").foreachBatch(
+        lambda batch, number: batch.write.mode("overwrite").parquet(f"{log_path}/version={number}")), checkpoint)
 
 
 def current_totals(spark: SparkSession, log_path: str) -> DataFrame:
-    """Current weekly totals: the newest version of each chart-week in the change log."""
-    log = spark.read.schema(OUTPUT_SCHEMA).parquet(log_path)
-    return latest_versions(log, ["chart", "chart_date"]).drop("version")
+    """Totals of the newest file of each chart-week."""
+    files = latest_versions(spark.read.schema(LOG_SCHEMA).parquet(log_path), list(FILE))
+    newest = files.groupBy("chart", "chart_date").agg(F.max_by(
+        F.struct("source_file", "entries", "total_streams", "null_streams"), F.struct("file_modified", "source_file")).alias("f"))
+    return newest.select("chart", "chart_date", "f.*")

@@ -70,7 +70,7 @@ def test_columns_are_pruned(plans):
 
 def test_copies_are_combined_before_the_shuffle(plans):
     text = plans["label_share_by_week"]
-    details = text[text.index("(1) Scan parquet"):]
-    partial = details.index("partial_first(")
-    assert "Keys [3]" in details[:partial]
-    assert partial < details.index("Exchange")
+    # Rows meet the short list of files first; then copies are hashed, not sorted, and reduced before they are shuffled.
+    tree = text[:text.index("(1) Scan parquet")]
+    shuffles = tree.split("Exchange hashpartitioning") if "hashpartitioning" in tree else tree.split("Exchange (")
+    assert "SortAggregate" not in shuffles[1] and "HashAggregate" in shuffles[2].split("Scan")[0]
