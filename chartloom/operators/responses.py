@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartloom.operators.charts import dated_rows, distinct_rows, with_track_id
+from chartloom.operators.charts import dated_rows, distinct_rows, with_chart_keys, with_track_id
 from chartloom.operators.enrich import attach_artists, credit_rows
 from chartloom.sources.payloads import (ARTIST_DOC_SCHEMA, FEATURE_NAMES, FEATURES_BODY_SCHEMA,
                                         TRACK_DOC_SCHEMA, decode, dedupe_responses,
@@ -126,8 +126,8 @@ def track_info(chart_entries: DataFrame, responses: DataFrame) -> DataFrame:
     The document is the one returned for the requested id, and its own
     ``uri``/``id`` are reported even when they differ from the request.
     """
-    requested = (with_track_id(dated_rows(chart_entries))
-                 .where(F.col("track_id").isNotNull())
+    requested = (with_track_id(with_chart_keys(chart_entries))
+                 .where(F.col("chart_date").isNotNull() & F.col("track_id").isNotNull())
                  .select("chart_date", F.col("track_id").alias("requested_id")).distinct())
     docs = docs_by_request(responses, "tracks", TRACK_DOC_SCHEMA)
     joined = requested.join(docs, requested["requested_id"] == docs["request_key"], "inner")
