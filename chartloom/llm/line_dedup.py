@@ -1,10 +1,10 @@
 """Remove groups of lines that repeat across documents.
 
 Line numbers can't say where a repeated group begins: one line more at the top
-of a document would shift them all. So the lines themselves decide. A hash
-rolls over neighbouring lines, and a chunk ends wherever it takes one of the
-chosen values. A passage copied into another document is then cut at the same
-places, whatever surrounds it.
+of a document would shift them all. So a window of two lines slides over every
+document, and its digest is looked up over the whole corpus. Every group of two
+or more lines is made of such windows, so a copy is found from its first line
+to its last, whatever surrounds it.
 """
 
 from __future__ import annotations
@@ -16,49 +16,56 @@ from chartloom.llm.common import keeps_columns, let, small_side
 from chartloom.session import stored
 
 
-def chunks(lines: Column, ends_one_in: int = 3) -> Column:
-    """Content-defined chunks of an array of lines, as structs of ``start`` (from 0) and ``n`` lines."""
-    rolls = lambda h, i: F.pmod(F.xxhash64(F.get(h, i - 1), F.get(h, i)), F.lit(ends_one_in)) == 0
-    ends = let(F.transform(lines, lambda x: F.xxhash64(x)), lambda h: F.filter(
-        F.sequence(F.lit(0), F.size(h) - 1), lambda i: (i == F.size(h) - 1) | rolls(h, i)))
-    return let(ends, lambda e: F.transform(e, lambda end, k: let(
-        F.coalesce(F.get(e, k - 1) + 1, F.lit(0)),
-        lambda start: F.struct(start.alias("start"), (end - start + 1).alias("n")))))
+def windows(lines: Column) -> Column:
+    """SHA-256 of every two neighbouring lines of an array of two or more; null where both are blank."""
+    return F.transform(F.sequence(F.lit(0), F.size(lines) - 2), lambda i: let(
+        F.concat(F.get(lines, i), F.lit("\n"), F.get(lines, i + 1)),
+        lambda pair: F.when(pair.rlike(r"[^ \n\t\r]"), F.unhex(F.sha2(pair, 256)))))
+
+
+def ranges(starts: Column) -> Column:
+    """The lines that windows at ``starts`` cover, as ordered structs of ``start`` and ``stop`` that don't overlap."""
+    def merged(s):
+        first = F.filter(s, lambda x, i: F.coalesce(F.get(s, i - 1) < x - 1, F.lit(True)))
+        last = F.filter(s, lambda x, i: F.coalesce(F.get(s, i + 1) > x + 1, F.lit(True)))
+        return F.zip_with(first, last, lambda a, b: F.struct(a.alias("start"), (b + 2).alias("stop")))
+    return let(F.sort_array(starts), merged)
+
+
+def without(lines: Column, cuts: Column) -> Column:
+    """An array of lines without those in ``cuts``, as made by ``ranges``."""
+    def between(k):
+        begin = F.coalesce(F.get(cuts, k - 1)["stop"], F.lit(0))
+        return F.slice(lines, begin + 1, F.coalesce(F.get(cuts, k)["start"], F.size(lines)) - begin)
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.size(cuts)), between))
 
 
 @keeps_columns("doc_id", "text")
-def remove_repeated(documents: DataFrame, ends_one_in: int = 3) -> DataFrame:
-    """Cut every multi-line chunk of ``documents`` (doc_id, text) that occurs before, in any document.
+def remove_repeated(documents: DataFrame) -> DataFrame:
+    """Cut every group of two or more lines of ``documents`` (doc_id, text) that occurs before, in any document.
 
-    The first occurrence, by doc_id and then line, stays. ``text`` holds what
-    is left and ``n_cut_lines`` counts the lines removed; all rows and other
-    columns stay. Texts are compared in full before anything is cut. Lines
-    end at ``\\n``. Chunks of blank lines only don't count. Null text stays
-    null. Rows that repeat an id and a text are one document: they keep and
-    lose the same lines.
+    The first occurrence of each two lines, by doc_id and then line, stays,
+    unless one of them also belongs to a copy of something earlier; so the
+    first copy of every line stays. ``text`` holds what is left and
+    ``n_cut_lines`` counts the lines removed; all rows and other columns stay.
+    Lines end at ``\\n``. Groups of blank lines only don't count. Null text
+    stays null. Rows that repeat an id and a text are one document: they keep
+    and lose the same lines.
     """
     docs = documents.withColumn("_key", F.xxhash64("doc_id", "text"))
     lines = F.split("text", "\n")
-    parts = (docs.where(F.col("text").contains("\n"))
-             .select("doc_id", "_key", lines.alias("lines"), F.explode(chunks(lines, ends_one_in)).alias("c"))
-             .where("c.n > 1")
-             .select("doc_id", "_key", F.col("c.start").alias("start"), F.col("c.n").alias("n"),
-                     F.array_join(F.slice("lines", F.col("c.start") + 1, F.col("c.n")), "\n").alias("chunk"))
-             .where(F.trim(F.translate("chunk", "\n\t\r", "   ")) != "")
-             .withColumn("hash", F.xxhash64("chunk")))
-    place = F.struct(F.col("doc_id"), F.col("_key"), F.col("start"))
-    repeated = stored(parts.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                      .where("first != last").select("hash", "first"), "repeated-chunks")
-    found = stored(parts.join(small_side(repeated), "hash"), "chunk-copies")
-    is_first = place.eqNullSafe(F.col("first"))
-    # One text per hash to compare with; rows that repeat a whole document agree on it.
-    firsts = found.where(is_first).select("hash", F.col("chunk").alias("same")).dropDuplicates(["hash"])
-    gone = stored(found.where(~is_first).join(stored(firsts, "first-chunks"), "hash").where("chunk = same")
-                  .select("_key", "start", "n").distinct(), "line-cuts")
-    cuts = gone.groupBy("_key").agg(F.collect_list(F.struct("start", "n")).alias("_cuts"))
-    inside = lambda i: F.exists("_cuts", lambda c: (i >= c["start"]) & (i < c["start"] + c["n"]))
-    kept = let(F.filter(lines, lambda _, i: ~inside(i)), lambda left: F.struct(
-        F.array_join(left, "\n").alias("text"), (F.size(lines) - F.size(left)).alias("n")))
+    pairs = stored(docs.where(F.col("text").contains("\n")).select("doc_id", "_key", lines.alias("lines"))
+                   .select("doc_id", "_key", F.posexplode(windows(F.col("lines"))).alias("start", "digest"))
+                   .where("digest is not null"), "line-pairs")
+    place = F.struct("doc_id", "_key", "start")
+    repeated = stored(pairs.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                      .where("first != last").select("digest", "first"), "repeated-pairs")
+    # In "a a a" the second pair shares a line with the first, so it is no copy of it.
+    gone = stored(pairs.join(small_side(repeated), "digest")
+                  .where("_key != first._key or start >= first.start + 2").select("_key", "start").distinct(), "line-cuts")
+    cuts = gone.groupBy("_key").agg(F.collect_list("start").alias("_starts")).select("_key", ranges(F.col("_starts")).alias("_cuts"))
+    kept = let(lines, lambda all_lines: let(without(all_lines, F.col("_cuts")), lambda left: F.struct(
+        F.array_join(left, "\n").alias("text"), (F.size(all_lines) - F.size(left)).alias("n"))))
     out = docs.join(small_side(cuts, 500_000, gone), "_key", "left").withColumn("_kept", F.when(F.col("_cuts").isNotNull(), kept))
     return out.withColumn("text", F.coalesce("_kept.text", "text")).withColumn(
         "n_cut_lines", F.coalesce("_kept.n", F.lit(0))).select(*[c for c in docs.columns if c != "_key"], "n_cut_lines")

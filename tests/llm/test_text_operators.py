@@ -160,15 +160,22 @@ def test_rules_are_ordered_by_rejections_per_cost(spark):
     assert order[1].rejected == 0  # the first rule leaves it nothing
 
 
-def test_line_chunks_are_found_wherever_they_stand(spark):
+def test_line_groups_are_found_wherever_they_stand(spark):
     rng = random.Random(5)
     passage = "\n".join(prose(rng, 8) for _ in range(40))
     own = [prose(rng, 9) for _ in range(4)]
     docs = table(spark, [(1, f"{own[0]}\n{passage}"), (2, f"{own[1]}\n{own[2]}\n{passage}\n{own[3]}"), (3, own[0]), (4, "a\nb")])
     out = {r["doc_id"]: (r["text"], r["n_cut_lines"]) for r in line_dedup.remove_repeated(docs).collect()}
     assert out[1] == (f"{own[0]}\n{passage}", 0) and out[3] == (own[0], 0) and out[4] == ("a\nb", 0)
-    left = out[2][0].split("\n")
-    assert out[2][1] >= 25 and len(left) == 43 - out[2][1] and all(x in left for x in own[1:])
+    assert out[2] == ("\n".join(own[1:]), 40)
+
+
+def test_short_line_groups_go_and_single_lines_stay(spark):
+    rows = [(1, "a\nb\nc\nd\ne"), (2, "x\nb\nc\ny\nd\nz\na\nb"), (3, "a\nb\nc\nd\ne"), (4, "q\nq\nq"), (5, "r\ns\nr\ns"),
+            (6, "\n\nt"), (7, "\n\nu"), (None, "v\nw"), (8, "v\nw\nv")]
+    out = {r["doc_id"]: (r["text"], r["n_cut_lines"]) for r in line_dedup.remove_repeated(table(spark, rows)).collect()}
+    assert out == {1: (rows[0][1], 0), 2: ("x\ny\nd\nz", 4), 3: ("", 5), 4: ("q\nq\nq", 0), 5: ("r\ns", 2),
+                   6: ("\n\nt", 0), 7: ("\n\nu", 0), None: ("v\nw", 0), 8: ("v", 2)}
 
 
 def test_repeated_passages_go_and_first_ones_stay(spark):
