@@ -2,7 +2,8 @@
 
 A window of several consecutive sentences slides over every text. Its hash is
 joined over the whole corpus, and wherever a run has occurred before, its
-sentences are removed.
+sentences are removed. Long sentences count as several: they are split at
+places that their own words choose, so copies are split alike.
 """
 
 from __future__ import annotations
@@ -17,8 +18,17 @@ from pyspark.sql import functions as F
 from chartloom.llm.common import keeps_columns, python_ready, small_side
 from chartloom.session import stored
 
-#: A sentence runs to a full stop, question or exclamation mark before white space, or to the end of its line.
-_SENTENCE = re.compile(r"\S(?:[^.!?\n]|[.!?](?!\s))*[.!?]?")
+#: Marks that end a sentence whether or not white space follows: Chinese and Japanese, Indic, Arabic, Armenian, Ethiopic.
+_STOPS = "。！？｡।॥؟۔։።"
+#: A sentence runs to a full stop, question or exclamation mark before white space, to one of ``_STOPS``, or to the end of its line.
+_SENTENCE = re.compile(rf"\S(?:[^.!?\n{_STOPS}]|[.!?](?!\s))*(?:[.!?]|[{_STOPS}]+)?")
+#: Scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+_DENSE = "\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_DENSE_CHAR = re.compile(f"[{_DENSE}]")
+#: A word, or one character of a script without spaces.
+_UNIT = re.compile(rf"[{_DENSE}]|[^\s{_DENSE}]+")
+#: A long sentence is split before a word whose hash is the smallest among so many on either side.
+_REACH = 4
 
 
 def sentences(text: str) -> list[tuple[int, int]]:
@@ -26,16 +36,39 @@ def sentences(text: str) -> list[tuple[int, int]]:
     return [(m.start(), m.start() + len(m.group().rstrip())) for m in _SENTENCE.finditer(text)]
 
 
+def n_words(text: str) -> int:
+    """Words between white space; in scripts without spaces, every two characters count as one more."""
+    n = len(text.split())
+    return n if text.isascii() else n + len(_DENSE_CHAR.findall(text)) // 2
+
+
+def split_long(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """(start, end) of the parts of one long sentence, at least two if it has two words."""
+    units = [m.span() for m in _UNIT.finditer(text, start, end)]
+    h = [xxhash.xxh3_64_intdigest(text[a:b].encode("utf-8", "surrogatepass")) for a, b in units]
+    heads = [i for i in range(1, len(h)) if h[i] < min(h[max(1, i - _REACH):i], default=1 << 64)
+             and h[i] <= min(h[i + 1:i + 1 + _REACH], default=1 << 64)]
+    return [(units[i][0], units[j - 1][1]) for i, j in zip([0, *heads], [*heads, len(units)], strict=True)]
+
+
 def runs(text: str, least_sentences: int, least_words: int) -> set[tuple[int, int]]:
     """Sliding runs of consecutive sentences, as (start, end) in the text.
 
     One run begins and one ends at every sentence, each the shortest with at
     least ``least_sentences`` sentences and ``least_words`` words. The lengths
     depend on the sentences alone, so a copied passage has the same runs
-    wherever it stands, and they cover it from end to end.
+    wherever it stands, and they cover it from end to end. Sentences of twice
+    ``least_words`` are split and their parts count as sentences. A text of a
+    single sentence is a run if it has ``least_words``.
     """
-    found = sentences(text)
-    counts = [len(text[a:b].split()) for a, b in found]
+    found, counts = [], []
+    for a, b in sentences(text):
+        n = n_words(text[a:b])
+        parts = split_long(text, a, b) if n >= 2 * least_words else [(a, b)]
+        found += parts
+        counts += [n_words(text[x:y]) for x, y in parts] if len(parts) > 1 else [n]
+    if len(found) == 1 and counts[0] >= least_words:
+        return set(found)
     out = set()
     last, n = 0, 0
     for first in range(len(found)):

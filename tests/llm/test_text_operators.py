@@ -186,6 +186,20 @@ def test_repeated_passages_go_and_first_ones_stay(spark):
     assert out == {1: f"{a} {passage}", 2: b, 3: f"{b[:50]}. ", 4: ""}
 
 
+def test_repeated_passages_go_in_any_script_and_without_full_stops(spark):
+    rng = random.Random(12)
+    say = lambda first, n: "".join(chr(first + rng.randrange(80)) for _ in range(n))
+    chinese = "".join(say(0x4E00, 15) + "。" for _ in range(6))
+    thai = "".join(chr(0x0E01 + rng.randrange(46)) for _ in range(150))
+    notice = prose(rng, 60).replace(".", "")
+    single = prose(rng, 25).replace(".", "")
+    rows = [(1, f"{say(0x5000, 9)}。{chinese}"), (2, f"{chinese}{say(0x6000, 9)}。"), (3, f"one\n{thai}"), (4, f"{thai}\ntwo"),
+            (5, f"Three. {notice}. Four."), (6, f"Five. {notice}. Six."), (7, single), (8, single)]
+    out = {r["doc_id"]: r["text"] for r in span_dedup.remove_repeated(table(spark, rows)).collect()}
+    assert all(out[i] == rows[i - 1][1] for i in (1, 3, 5, 7))
+    assert [out[i] for i in (2, 4, 6, 8)] == [rows[1][1][-10:], "two", "Five. Six.", ""]
+
+
 def test_poisson_rates_are_met(spark):
     docs = table(spark, [(i, f"t{i}", None, "big" if i % 3 else None) for i in range(6000)])
     rates = spark.createDataFrame([("big", 0.5), (None, 2.5)], "source string, rate double")
