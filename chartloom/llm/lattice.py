@@ -18,6 +18,8 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from dataclasses import dataclass, replace
+from functools import cached_property
+from math import exp, log
 
 import numpy as np
 import pyarrow as pa
@@ -108,21 +110,43 @@ class PieceModel:
                 out[at] = self._forward(codes, list(self._arcs(codes)))[-1]
         return out
 
-    def _long(self, word: str) -> float:
-        cost = dict(zip(self.pieces, self.logp.tolist(), strict=True))
+    @cached_property
+    def _known(self) -> dict[str, tuple[int, float]]:
+        """Number and log probability of each piece."""
+        return {p: (k, c) for k, (p, c) in enumerate(zip(self.pieces, self.logp.tolist(), strict=True))}
+
+    def _ending(self, word: str, j: int) -> list[tuple[int, int, float]]:
+        """(from, piece, log probability) of the arcs of one word that end at ``j``."""
+        known = self._known
+        arcs = [(i, *hit) for i in range(max(0, j - self.longest), j) if (hit := known.get(word[i:j]))]
+        return arcs if word[j - 1] in known else [*arcs, (j - 1, len(self.pieces), self.unknown)]
+
+    def _forward_long(self, word: str) -> list[float]:
         alpha = [0.0]
         for j in range(1, len(word) + 1):
-            terms = [alpha[j - 1] + self.unknown] if word[j - 1] not in cost else []
-            terms += [alpha[i] + cost[p] for i in range(max(0, j - self.longest), j) if (p := word[i:j]) in cost]
-            top = max(terms)
-            alpha.append(top + float(np.log(np.exp(np.array(terms) - top).sum())))
-        return alpha[-1]
+            alpha.append(_log_sum([alpha[i] + cost for i, _, cost in self._ending(word, j)]))
+        return alpha
+
+    def _long(self, word: str) -> float:
+        return self._forward_long(word)[-1]
+
+    def _expected_long(self, word: str, n: float, total: np.ndarray) -> None:
+        """Add to ``total`` how often ``n`` copies of one word use each piece."""
+        alpha = self._forward_long(word)
+        beta = [-np.inf] * len(word) + [0.0]
+        for j in range(len(word), 0, -1):
+            for i, piece, cost in self._ending(word, j):
+                through = cost + beta[j]
+                beta[i] = _log_sum([beta[i], through])
+                total[piece] += n * exp(alpha[i] + through - alpha[-1])
 
     def expected(self, words: list[str], counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, on average over all segmentations; the last entry is for unknown characters."""
         total = np.zeros(len(self.pieces) + 1)
         for length, at in _by_length(words).items():
             if length > LONG_WORD:
+                for k in at:
+                    self._expected_long(START + words[k], counts[k], total)
                 continue
             codes, n = _codes([START + words[k] for k in at], length), counts[at]
             arcs = list(self._arcs(codes))
@@ -137,6 +161,12 @@ class PieceModel:
         return total
 
 
+def _log_sum(terms: list[float]) -> float:
+    """Logarithm of the sum of numbers given by their logarithms."""
+    top = max(terms)
+    return top + log(sum(exp(t - top) for t in terms))
+
+
 def _by_length(words: list[str]) -> dict[int, list[int]]:
     """Positions of words by their length with the start mark."""
     out = defaultdict(list)

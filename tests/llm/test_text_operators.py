@@ -118,6 +118,15 @@ def test_lattice_sums_all_segmentations():
     assert math.isclose(sum(n * len(p) for n, p in zip(used, [*model.pieces, "?"])), 2 * 5)
 
 
+def test_long_words_count_in_full_for_the_pieces(monkeypatch):
+    model = lattice.PieceModel(["▁", "a", "b", "ab", "▁a", "ba"], np.log([0.3, 0.1, 0.2, 0.15, 0.05, 0.2]), math.log(0.01))
+    used = model.expected(["abbaz" * 40], np.array([3.0]))
+    assert math.isclose(sum(n * len(p) for n, p in zip(used, [*model.pieces, "?"])), 3 * 201)
+    assert math.isclose(used[-1], 3 * 40)
+    monkeypatch.setattr(lattice, "LONG_WORD", 1000)
+    assert np.allclose(used, model.expected(["abbaz" * 40], np.array([3.0])))
+
+
 def test_text_likelihood_of_each_document(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = [*ODD[:8], (9, "The cat the CAT"), (10, "a cat unseen")]
