@@ -89,7 +89,8 @@ def standard_rules() -> list[Rule]:
         Rule("repeated_lines", F.col("n_dup_lines") * 2 > F.size(F.split("text", "\n"))),
         Rule("repeated_words", F.col("n_repeat_words") * 10 > 3 * n),
         Rule("capitals", share(r"\p{Lu}") > 0.3),
-        Rule("few_letters", share(r"\p{L}") < 0.6),
+        # A match runs from a word's first letter to its end, so each word with a letter counts once.
+        Rule("few_letters", F.regexp_count("text", F.lit(r"\p{L}[^\x20\x09-\x0D]*+")) * 10 < 8 * n),
         Rule("shouting", F.regexp_count("text", F.lit("[!?]")) * 5 > n),
         Rule("open_end", F.regexp_count("text", F.lit(r"\.\.\.|…")) * 5 > n),
     ]

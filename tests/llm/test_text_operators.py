@@ -162,6 +162,15 @@ def test_rule_counts_and_verdicts(spark):
     assert out[6]["rejected_by"] in ("symbols", "few_letters") and out[5]["base_failed"]
 
 
+def test_scripts_with_vowel_signs_pass_the_letter_rule(spark):
+    rng = random.Random(11)
+    hindi = "यह एक छोटी कहानी है जिसमें किसान अपने खेत में सुबह से शाम तक काम करता रहता और बच्चों को पढ़ाता भी था".split()
+    texts = [" ".join(rng.choice(hindi) for _ in range(120)), " ".join(
+        rng.choice(WORDS) if i % 3 else str(rng.randint(100, 99999)) for i in range(120))]
+    out = {r["doc_id"]: r["rejected_by"] for r in rules.apply_rules(table(spark, enumerate(texts))).collect()}
+    assert out == {0: None, 1: "few_letters"}
+
+
 def test_rules_are_ordered_by_rejections_per_cost(spark):
     rows = spark.range(1000)
     order = rules.order_rules(rows, [rules.Rule("few", F.col("id") < 10), rules.Rule("most", F.col("id") < 900)])
