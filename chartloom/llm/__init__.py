@@ -10,6 +10,9 @@ packing      best-fit packing under source and duplicate conflicts
 topk         exact inner-product top-k search with cover trees
 jaccard      set-similarity join on word shingles
 span_dedup   repeated runs of sentences removed across documents
+chat         conversations as training text, with placeholders for media
+repair       structure of conversations mended with the fewest edits
+periodic     stretches of text that repeat with a fixed period
 jobs         the operators applied to landed tables
 
 Nothing outside this subpackage imports it.
