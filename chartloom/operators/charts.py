@@ -13,6 +13,8 @@ list, and joined to the rows.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +46,20 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(list(ROW_KEY))
 
 
-def dated_rows(chart_entries: DataFrame) -> DataFrame:
-    """Rows whose file name holds a chart date, with chart keys, copies once."""
-    return distinct_rows(with_chart_keys(chart_entries).where(F.col("chart_date").isNotNull()))
+def dated_rows(chart_entries: DataFrame, *columns: str) -> DataFrame:
+    """Rows whose file name holds a chart date, with chart keys, copies once.
+
+    Only ``columns`` and the row key are read; copies are removed by hashing
+    these, where keeping one whole row per key would need a sort.
+    """
+    rows = chart_entries.select(*dict.fromkeys((*ROW_KEY, *columns))).distinct()
+    return with_chart_keys(rows).where(F.col("chart_date").isNotNull())
+
+
+def chart_dates(chart_entries: DataFrame) -> list[date]:
+    """The chart dates of all landed files, one for each week: a short list."""
+    files = with_chart_keys(chart_entries.select("source_file").distinct())
+    return [r["chart_date"] for r in files.select("chart_date").distinct().where("chart_date is not null").collect()]
 
 
 def current_rows(chart_entries: DataFrame, *columns: str) -> DataFrame:
@@ -75,13 +88,8 @@ def latest_snapshot(chart_entries: DataFrame) -> DataFrame:
     week wins when its file is the newest. Files without a date belong to
     their chart too.
     """
-    rows = distinct_rows(chart_entries.withColumn("chart", chart_name("source_file")))
-    # A chart spans its whole history, so a window per chart would put a hot
-    # chart in one task; a partially aggregated maximum plus a semi-join
-    # keeps the work spread out.
-    files = (rows.groupBy("chart")
-                 .agg(F.max(F.struct("file_modified", "source_file")).alias("f"))
-                 .select("chart", F.col("f.file_modified").alias("file_modified"),
-                         F.col("f.source_file").alias("source_file")))
-    return (rows.join(files, ["chart", "file_modified", "source_file"], "left_semi")
-                .select("chart", "source_file", "file_modified", *CHART_COLUMNS))
+    # The newest files are found among the distinct ones, so older rows are never moved.
+    files = chart_entries.select("source_file", "file_modified").distinct().withColumn("chart", chart_name("source_file"))
+    newest = files.groupBy("chart").agg(F.max(F.struct("file_modified", "source_file")).alias("f")).select("chart", "f.*")
+    rows = chart_entries.select(*ROW_KEY, *CHART_COLUMNS[1:]).join(newest, ["source_file", "file_modified"])
+    return rows.distinct().select("chart", "source_file", "file_modified", *CHART_COLUMNS)

@@ -63,18 +63,19 @@ def artist_observations(catalog_artists: DataFrame, responses: DataFrame) -> Dat
 
 
 def merge_observations(current: DataFrame | None, observations: DataFrame) -> DataFrame:
-    """Stored observations plus new ones, each once. All are kept, as one that arrives late may split an interval."""
-    return union_batches(current, observations).distinct()
+    """Stored observations plus new ones, one per artist and time: that with most followers, then popularity.
+
+    Times are all kept, as an observation that arrives late may split an interval.
+    """
+    best = union_batches(current, observations).groupBy("artist_id", "time").agg(F.max(F.struct("followers", "popularity")).alias("o"))
+    return best.select("artist_id", "time", "o.popularity", "o.followers")
 
 
 def history_intervals(observations: DataFrame) -> DataFrame:
     """Validity intervals of (popularity, followers) per artist; consecutive equal observations are one interval."""
-    w = Window.partitionBy("artist_id").orderBy(
-        "time", F.col("followers").asc_nulls_first(), F.col("popularity").asc_nulls_first())
-    prev_pop, prev_fol = F.lag("popularity").over(w), F.lag("followers").over(w)
-    first = F.row_number().over(w) == 1
-    changed = first | ~(prev_pop.eqNullSafe(F.col("popularity")) & prev_fol.eqNullSafe(F.col("followers")))
-    kept = observations.withColumn("_keep", changed).where("_keep")
+    w = Window.partitionBy("artist_id").orderBy("time")
+    both = F.struct("popularity", "followers")
+    changed = (F.row_number().over(w) == 1) | ~F.lag(both).over(w).eqNullSafe(both)
     nxt = F.lead("time").over(w)
-    return kept.select("artist_id", F.col("time").alias("valid_from"), nxt.alias("valid_to"),
-                       "popularity", "followers", nxt.isNull().alias("is_current"))
+    return observations.withColumn("_keep", changed).where("_keep").select(
+        "artist_id", F.col("time").alias("valid_from"), nxt.alias("valid_to"), "popularity", "followers", nxt.isNull().alias("is_current"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.operators.charts import dated_rows, distinct_rows, with_chart_keys, with_track_id
+from chartloom.operators.dimensions import merge_tracks, track_updates
 from chartloom.operators.enrich import attach_artists, credit_rows
 from chartloom.sources.payloads import (ARTIST_DOC_SCHEMA, FEATURE_NAMES, FEATURES_BODY_SCHEMA,
                                         TRACK_DOC_SCHEMA, decode, dedupe_responses,
@@ -143,7 +144,7 @@ def track_info(chart_entries: DataFrame, responses: DataFrame) -> DataFrame:
 
 def lookup_artist_credits(chart_entries: DataFrame, responses: DataFrame) -> DataFrame:
     """The credit fan-out driven by lookup responses: documents count under their own id."""
-    rows = with_track_id(dated_rows(chart_entries)).select(
+    rows = with_track_id(dated_rows(chart_entries, "uri", "streams")).select(
         "source_file", "rank", "chart_date", "track_id", "streams")
     tracks = docs_by_returned_id(responses, "tracks", TRACK_DOC_SCHEMA).select("id", "artists")
     artists = docs_by_returned_id(responses, "artists", ARTIST_DOC_SCHEMA).select(
@@ -178,7 +179,7 @@ def resolved_feature_records(responses: DataFrame) -> DataFrame:
 
 def response_chart_features(chart_entries: DataFrame, responses: DataFrame) -> DataFrame:
     """Dated chart rows joined to the feature records unwrapped from lookup responses."""
-    rows = with_track_id(dated_rows(chart_entries)).select(
+    rows = with_track_id(dated_rows(chart_entries, "uri", "streams")).select(
         "source_file", "rank", "chart_date", "track_id", "streams")
     feats = resolved_feature_records(responses)
     return (rows.join(feats, rows["track_id"] == feats["id"], "inner")
@@ -201,3 +202,32 @@ def feature_request_batches(chart_entries: DataFrame, size: int = 5) -> DataFram
     return grouped.select("source_file", "batch_no",
                           F.array_join(F.col("_ids.track_id"), ",").alias("ids"),
                           F.size("_ids").cast("int").alias("n_ids"))
+
+
+def enrichment_gaps(chart_entries: DataFrame, catalog_tracks: DataFrame, catalog_artists: DataFrame,
+                    audio_features: DataFrame, responses: DataFrame) -> DataFrame:
+    """Charted tracks with incomplete data: what is missing, and how the last lookup for it ended.
+
+    track_state is known, never_requested, other_id (the answer was about
+    another track) or the outcome of the latest call. missing_artists are credited
+    artists that neither the catalogue nor a lookup has.
+    """
+    charted = (with_track_id(with_chart_keys(chart_entries.select("source_file", "uri").distinct()))
+               .where(F.col("track_id").isNotNull()).groupBy("track_id").agg(F.max("chart_date").alias("last_charted")))
+    known = merge_tracks(None, track_updates(catalog_tracks, responses)).select(F.col("id").alias("track_id"), "artist_ids")
+    last_call = (request_outcomes(responses.where(F.col("endpoint") == "tracks"))
+                 .groupBy(F.col("request_key").alias("track_id")).agg(F.max_by("outcome", "started_at").alias("outcome")))
+    artists = catalog_artists.select("id").union(successful_docs(responses, "artists", ARTIST_DOC_SCHEMA).select("doc.id"))
+    missing = (known.join(charted, "track_id", "left_semi").select("track_id", F.explode("artist_ids").alias("id"))
+               .where("id != ''").join(artists, "id", "left_anti")
+               .groupBy("track_id").agg(F.sort_array(F.collect_set("id")).alias("missing_artists")))
+    heard = audio_features.select("id").union(response_features(responses).select("id")).select(
+        F.col("id").alias("track_id"), F.lit(True).alias("has_features")).distinct()
+    state = (F.when(F.col("_known"), "known").when(F.col("outcome").isNull(), "never_requested")
+             .when(F.col("outcome") == "ok", "other_id").otherwise(F.col("outcome")))
+    return (charted.join(known.select("track_id", F.lit(True).alias("_known")), "track_id", "left")
+            .join(last_call, "track_id", "left").join(missing, "track_id", "left").join(heard, "track_id", "left")
+            .select("track_id", "last_charted", state.alias("track_state"),
+                    F.coalesce("missing_artists", F.array().cast("array<string>")).alias("missing_artists"),
+                    F.coalesce("has_features", F.lit(False)).alias("has_features"))
+            .where("track_state != 'known' or size(missing_artists) > 0 or not has_features"))

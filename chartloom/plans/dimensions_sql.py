@@ -18,17 +18,19 @@ FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, sou
 """
 
 ARTIST_FOLLOWER_HISTORY_SQL = f"""
-WITH o AS (
+WITH every AS (
   SELECT id AS artist_id, fetched_at AS time, popularity, followers.total AS followers
   FROM catalog_artists WHERE id IS NOT NULL AND id <> ''
   UNION ALL
   SELECT doc.id, received_at, doc.popularity, doc.followers.total FROM ({decoded('artists', ARTIST_JSON)})),
+o AS (SELECT * FROM every QUALIFY row_number() OVER (
+        PARTITION BY artist_id, time ORDER BY followers DESC NULLS LAST, popularity DESC NULLS LAST) = 1),
 s AS (SELECT *, lag(popularity) OVER w AS pp, lag(followers) OVER w AS pf, row_number() OVER w AS rn
-      FROM o WINDOW w AS (PARTITION BY artist_id ORDER BY time, followers NULLS FIRST, popularity NULLS FIRST)),
+      FROM o WINDOW w AS (PARTITION BY artist_id ORDER BY time)),
 k AS (SELECT * FROM s WHERE rn = 1 OR NOT (pp IS NOT DISTINCT FROM popularity AND pf IS NOT DISTINCT FROM followers))
 SELECT artist_id, time AS valid_from,
-       lead(time) OVER (PARTITION BY artist_id ORDER BY time, followers NULLS FIRST, popularity NULLS FIRST) AS valid_to,
+       lead(time) OVER (PARTITION BY artist_id ORDER BY time) AS valid_to,
        popularity, followers,
-       lead(time) OVER (PARTITION BY artist_id ORDER BY time, followers NULLS FIRST, popularity NULLS FIRST) IS NULL AS is_current
+       lead(time) OVER (PARTITION BY artist_id ORDER BY time) IS NULL AS is_current
 FROM k
 """

@@ -12,7 +12,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.functions.dates import chart_date_from_file
@@ -69,22 +69,23 @@ def parse_chart_lines(lines: DataFrame) -> DataFrame:
             .drop("_raw", "_values"))
 
 
-def _rows_and_quarantine(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    date = chart_date_from_file("file_name")
+def _rows_and_quarantine(parsed: DataFrame, fallback_date: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    date = chart_date_from_file("file_name", fallback_date)
     rows = parsed.where(F.col("reason").isNull()).select(
         date.alias("chart_date"), F.col("file_name").alias("source_file"), date.alias("fetched_at"), "r.*")
     return rows, parsed.where(F.col("reason").isNotNull()).select(
         date.alias("chart_date"), F.col("file_name").alias("source_file"), "line_no", "line", "reason")
 
 
-def parse_chart_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_chart_files(files: DataFrame, fallback_date: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Split files into (rows, quarantine).
 
     rows: chart_date, source_file, fetched_at and the 9 typed columns.
     quarantine: chart_date, source_file, line_no, line and reason of the lines
-    that do not give 9 values of the declared types.
+    that do not give 9 values of the declared types. A file without a date in
+    its name takes ``fallback_date``.
     """
-    return _rows_and_quarantine(parse_chart_lines(data_lines(files)))
+    return _rows_and_quarantine(parse_chart_lines(data_lines(files)), fallback_date)
 
 
 def read_download_folder(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
