@@ -8,7 +8,7 @@
   all observations, so batches may arrive in any order.
 
 Both merges are grouped aggregates / windows keyed by id, so they spread
-over the cluster; stored versions are written as new snapshot folders.
+over the cluster.
 """
 
 from __future__ import annotations
@@ -43,14 +43,25 @@ def track_updates(catalog_tracks: DataFrame, responses: DataFrame) -> DataFrame:
     return union_batches(cat, look)
 
 
-def merge_tracks(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Newest row per id: later updated_at, then lookup over catalogue, then greater request_key."""
-    rows = union_batches(current, updates)
-    order = F.struct("updated_at", (F.col("source") == "lookup").alias("_l"), "request_key")
+def newest_tracks(rows: DataFrame) -> DataFrame:
+    """Newest row per id: later updated_at, then lookup over catalogue, then greater request_key.
+
+    If rows say with ``is_stored`` whether they were there before, such a row wins over its equal.
+    """
+    order = F.struct("updated_at", (F.col("source") == "lookup").alias("_l"), "request_key", *_flag(rows))
     cols = [c for c in rows.columns if c != "id"]
     return (rows.groupBy("id").agg(F.max_by(F.struct(*cols), order).alias("r")).select("id", "r.*"))
 
 
+def _flag(rows: DataFrame) -> list[str]:
+    return [c for c in rows.columns if c == "is_stored"]
+
+
+def merge_tracks(current: DataFrame | None, updates: DataFrame) -> DataFrame:
+    """The newest of the current rows and the updates for each id."""
+    return newest_tracks(union_batches(current, updates))
+
+
 def artist_observations(catalog_artists: DataFrame, responses: DataFrame) -> DataFrame:
     """(artist_id, time, popularity, followers) from catalogue fetches and successful artist lookups."""
     cat = (catalog_artists.where(F.col("id").isNotNull() & (F.col("id") != ""))
@@ -62,13 +73,15 @@ def artist_observations(catalog_artists: DataFrame, responses: DataFrame) -> Dat
     return union_batches(cat, look)
 
 
-def merge_observations(current: DataFrame | None, observations: DataFrame) -> DataFrame:
-    """Stored observations plus new ones, one per artist and time: that with most followers, then popularity.
+def distinct_observations(rows: DataFrame) -> DataFrame:
+    """One observation per artist and time: that with most followers, then popularity.
 
-    Times are all kept, as an observation that arrives late may split an interval.
+    Times are all kept, as an observation that arrives late may split an
+    interval. ``is_stored`` works as in ``newest_tracks``.
     """
-    best = union_batches(current, observations).groupBy("artist_id", "time").agg(F.max(F.struct("followers", "popularity")).alias("o"))
-    return best.select("artist_id", "time", "o.popularity", "o.followers")
+    values = ["followers", "popularity", *_flag(rows)]
+    best = rows.groupBy("artist_id", "time").agg(F.max(F.struct(*values)).alias("o"))
+    return best.select("artist_id", "time", "o.popularity", "o.followers", *[f"o.{c}" for c in values[2:]])
 
 
 def history_intervals(observations: DataFrame) -> DataFrame:

@@ -75,11 +75,11 @@ def stored(df, name: str = "table"):
     return spark.read.schema(df.schema).parquet(path)
 
 
-def next_version(spark: SparkSession, store: str) -> int:
-    """The number after that of the newest complete ``version=N`` folder of a store; 1 for a new one."""
+def complete_versions(spark: SparkSession, store: str) -> list[int]:
+    """Numbers of the complete ``version=N`` folders of a store, ascending."""
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store}/version=*/_SUCCESS")
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    return 1 + max((int(f.getPath().getParent().getName().split("=")[1]) for f in found or []), default=0)
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found or [])
 
 
 class Scratch:

@@ -1,31 +1,34 @@
 """Call outcomes decided continuously as response attempts land.
 
-State per (endpoint, request_key, page_no) keeps the distinct attempts seen
-so far; each update re-splits them into calls (a call starts at an
-attempt-1 row, by received_at) and re-decides every call under the
-endpoint's retry policy, so late or repeated attempts are handled. Calls that
-are new or decided otherwise than before are appended to a change log; the
-current outcomes are the newest version of each call.
+Attempts of one (endpoint, request_key, page_no) form calls: a call runs from an
+attempt-1 row to the next, by received_at. State keeps one map entry for each
+call, and a sorted list of when the calls of a key began, so an attempt finds its call
+and only that one is read, decided again under the endpoint's retry policy and
+written. Late and repeated attempts are handled; a late attempt 1 splits the
+call it falls into. Calls that are new or decided otherwise than before are
+appended to a change log; the current outcomes are the newest version of each call.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right, insort
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from chartloom.session import ship_by_value
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from chartloom.operators.responses import RETRY_POLICY
+from chartloom.session import ship_by_value
 from chartloom.streaming.common import latest_versions, run_to_end
 
 OUTPUT_SCHEMA = ("endpoint STRING, request_key STRING, page_no INT, started_us BIGINT, outcome STRING, "
                  "deciding_attempt INT, status INT, attempts_seen INT, version BIGINT")
-STATE_SCHEMA = "received_us ARRAY<BIGINT>, attempts ARRAY<INT>, statuses ARRAY<INT>, version BIGINT"
-NO_STATUS = -1  # a timeout (null status) inside the state arrays
+#: Attempts of one call in order, and how often its outcome changed.
+CALL_SCHEMA = "received_us ARRAY<BIGINT>, attempts ARRAY<INT>, statuses ARRAY<INT>, version BIGINT"
+BEFORE = -1 << 62  # the entry of attempts that no attempt 1 came before
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
 def _retried(endpoint: str, status: int | None) -> bool:
@@ -35,52 +38,60 @@ def _retried(endpoint: str, status: int | None) -> bool:
     return status == 429
 
 
-def decide_calls(endpoint: str, attempts: list[tuple[int, int, int | None]]) -> list[tuple]:
-    """(started_us, outcome, deciding_attempt, status, attempts_seen) per call."""
-    limit = RETRY_POLICY.get(endpoint, (1, ""))[0]
-    calls, current = [], None
-    for received, attempt, status in sorted(attempts, key=lambda a: (a[0], a[1])):
-        if attempt == 1:
-            current = [received, []]
-            calls.append(current)
-        if current is not None:
-            current[1].append((attempt, status))
-    out = []
-    for started, tries in calls:
-        walked = tries[:limit]
-        for i, (attempt, status) in enumerate(walked, 1):
-            if not _retried(endpoint, status):
-                outcome = "ok" if status == 200 else "not_found" if status == 404 else "error"
-                out.append((started, outcome, attempt, status, i))
-                break
-        else:
-            out.append((started, "exhausted", None, None, len(walked)))
-    return out
-
-
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    endpoint, request_key, page_no = key
-    seen = set()
-    version = 0
-    if state.exists:
-        rec, att, sts, version = state.get
-        seen = set(zip((int(x) for x in rec), (int(x) for x in att), (int(x) for x in sts)))
-    decide = lambda tries: decide_calls(endpoint, [(r, a, None if s == NO_STATUS else s) for r, a, s in sorted(tries)])
-    before = set(decide(seen))
-    for pdf in batches:
-        st = pdf["status"].fillna(NO_STATUS).astype("int64")
-        seen.update(zip(pdf["received_us"].astype("int64"), pdf["attempt"].astype("int64"), st))
-    ordered = sorted(seen)
-    version += 1
-    state.update(([a[0] for a in ordered], [a[1] for a in ordered], [a[2] for a in ordered], version))
-    decided = [call for call in decide(seen) if call not in before]
-    yield pd.DataFrame({
-        "endpoint": [endpoint] * len(decided), "request_key": [request_key] * len(decided),
-        "page_no": [page_no] * len(decided), "started_us": [d[0] for d in decided],
-        "outcome": [d[1] for d in decided],
-        "deciding_attempt": pd.array([d[2] for d in decided], dtype="Int32"),
-        "status": pd.array([d[3] for d in decided], dtype="Int32"),
-        "attempts_seen": [d[4] for d in decided], "version": [version] * len(decided)})
+def decide_call(endpoint: str, tries: list[tuple[int, int, int | None]]) -> tuple[str, int | None, int | None, int] | None:
+    """(outcome, deciding_attempt, status, attempts_seen) of a call from its attempts (received_us, attempt, status) in order."""
+    walked = tries[:RETRY_POLICY.get(endpoint, (1, ""))[0]]
+    for i, (_, attempt, status) in enumerate(walked, 1):
+        if not _retried(endpoint, status):
+            return "ok" if status == 200 else "not_found" if status == 404 else "error", attempt, status, i
+    return ("exhausted", None, None, len(walked)) if walked else None
+
+
+class CallOutcomes(StatefulProcessor):
+    """Assigns attempts to calls and returns every outcome that is new or has changed."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.starts = handle.getValueState("starts", "started_us ARRAY<BIGINT>")
+        self.calls = handle.getMapState("calls", "started_us BIGINT", CALL_SCHEMA)
+
+    def _call(self, start: int) -> tuple[list[tuple], int]:
+        found = self.calls.getValue((start,))
+        return (sorted(zip(*found[:3]), key=lambda t: t[:2]), found[3]) if found else ([], 0)
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        starts = list(self.starts.get()[0]) if self.starts.exists() else []
+        n, touched = len(starts), {}  # by start: attempts, version and the outcome known so far
+
+        def call(start):
+            if start not in touched:
+                tries, version = self._call(start)
+                touched[start] = [tries, version, decide_call(key[0], tries)]
+            return touched[start]
+
+        for row in rows:
+            new = (row["received_us"], row["attempt"], row["status"])
+            at = bisect_right(starts, new[0])
+            held = call(starts[at - 1] if at else BEFORE)
+            if new[1] == 1 and not (at and starts[at - 1] == new[0]):
+                insort(starts, new[0])
+                later = [t for t in held[0] if t[:2] > new[:2]]
+                held[0] = [t for t in held[0] if t[:2] <= new[:2]]
+                held = call(new[0])
+                held[0] = later
+            if all(t[:2] != new[:2] for t in held[0]):
+                insort(held[0], new, key=lambda t: t[:2])
+        for start, (tries, version, before) in touched.items():
+            now = decide_call(key[0], tries) if start != BEFORE else None
+            changed = now is not None and (now != before or not version)
+            self.calls.updateValue((start,), (*(list(c) for c in zip(*tries)), version + changed) if tries else ([], [], [], version))
+            if changed:
+                yield Row(endpoint=key[0], request_key=key[1], page_no=key[2], started_us=start, outcome=now[0],
+                          deciding_attempt=now[1], status=now[2], attempts_seen=now[3], version=version + 1)
+        if len(starts) > n:
+            self.starts.update((starts,))
+
+    def close(self) -> None:
+        pass
 
 
 def outcome_stream(responses: DataFrame, log_path: str, checkpoint: str) -> None:
@@ -88,9 +99,8 @@ def outcome_stream(responses: DataFrame, log_path: str, checkpoint: str) -> None
     rows = responses.select("endpoint", "request_key", "page_no", "attempt", "status",
                             F.unix_micros("received_at").alias("received_us"))
     ship_by_value()
-    updates = rows.groupBy("endpoint", "request_key", "page_no").applyInPandasWithState(
-        _update, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    run_to_end(updates.writeStream.format("parquet").option("path", log_path), checkpoint)
+    updates = rows.groupBy("endpoint", "request_key", "page_no").transformWithState(CallOutcomes(), OUTPUT_SCHEMA, "Append", "None")
+    run_to_end(updates.writeStream.format("parquet").option("path", log_path), checkpoint, dict([STATE_STORE]))
 
 
 def current_outcomes(spark: SparkSession, log_path: str) -> DataFrame:

@@ -66,7 +66,7 @@ def test_folder_reader_skips_headers(spark, tmp_path):
 
 STORING = [enrichment.artist_credits, enrichment.chart_features, enrichment.track_info, quality.chart_ingest, quality.chart_row_validation,
            quality.inbox_quarantine_report, search.search_collection, dimensions.track_dimension_upsert, dimensions.artist_follower_history,
-           streams.chart_stream_weekly_totals, streams.chart_ingest_stream]
+           streams.chart_stream_weekly_totals, streams.chart_ingest_stream, enrichment.weekly_chart_run, quality.warehouse_star_load]
 
 
 @pytest.mark.parametrize("job", STORING, ids=lambda job: job.__name__)

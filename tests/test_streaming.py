@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -139,3 +140,23 @@ def test_csv_folder_reader_agrees_with_text_parsing(spark):
     via_text, _ = parse_chart_files(read_download_folder(spark, folder).where(F.col("file_name").endswith(".csv")))
     assert canon(direct.collect()) == canon(via_text.collect())
     assert direct.count() > 0
+
+
+def test_late_attempts_change_only_their_call(spark, tmp_path):
+    """Attempts, made up for the test, land in every possible split of three batches and give the same outcomes."""
+    minute = lambda m: datetime(2026, 1, 1, 0, m)
+    landed = [("tracks", "a", 1, 1, 429, minute(1)), ("tracks", "a", 1, 2, 200, minute(2)),  # retried, then found
+              ("tracks", "a", 1, 1, 404, minute(5)), ("tracks", "a", 1, 2, 200, minute(6)),  # decided by its first attempt
+              ("search", "a", 1, 2, 200, minute(1)),  # its first attempt never landed
+              ("search", "b", 1, 1, None, minute(3)), ("search", "b", 1, 2, None, minute(3))]
+    schema = "endpoint string, request_key string, page_no int, attempt int, status int, received_at timestamp"
+    want = {("tracks", "a", minute(1), "ok", 2, 200, 2), ("tracks", "a", minute(5), "not_found", 1, 404, 1),
+            ("search", "b", minute(3), "exhausted", None, None, 2)}
+    for k, order in enumerate(([0, 1, 2], [2, 1, 0])):
+        where = str(tmp_path / str(k))
+        for part in order:
+            spark.createDataFrame(landed[part::3] + landed[:1], schema).coalesce(1).write.mode("append").parquet(where + "/in")
+            outcomes.outcome_stream(spark.readStream.schema(schema).parquet(where + "/in"), where + "/log", where + "/ckpt")
+        got = outcomes.current_outcomes(spark, where + "/log").drop("page_no")
+        assert {tuple(r) for r in got.collect()} == want
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("HDFSBackedStateStoreProvider")
