@@ -7,11 +7,10 @@ recursion over log probabilities. Pieces never cross white space, so a text's
 log probability is the sum over its words, and each distinct word needs its
 lattice only once.
 
-The vocabulary comes from a public tokenizer and is never changed. How likely
-its pieces are is learnt from all training words by expectation maximisation.
-A word seen in training has one arc more, from its first to its last
-character, that carries its own frequency. The share left to the pieces is
-the one that Witten and Bell (1991) give to unseen events.
+The vocabulary comes from a public tokenizer and is never changed. Scores of a
+unigram vocabulary are log probabilities and count as they are. Those of a BPE
+vocabulary only rank its pieces, so how likely these are is learnt from all
+training words by expectation maximisation.
 """
 
 from __future__ import annotations
@@ -55,12 +54,16 @@ def _codes(words: list[str], length: int) -> np.ndarray:
 
 @dataclass
 class PieceModel:
-    """Pieces with their natural-log probabilities, and what a character outside the vocabulary costs."""
+    """Pieces with their natural-log probabilities, and those of a character outside the vocabulary and of a text's end.
+
+    ``ranked`` pieces have no true probabilities yet, only an order.
+    """
 
     pieces: list[str]
     logp: np.ndarray
     unknown: float
     end: float = 0.0
+    ranked: bool = False
 
     def __post_init__(self):
         self.longest = max(map(len, self.pieces), default=1)
@@ -192,7 +195,7 @@ def load_pieces(path: str) -> PieceModel:
     ranked = np.allclose(score, np.round(score))
     p = 1 / (1 + np.argsort(np.argsort(-score, kind="stable"))) if ranked else np.exp(score)
     logp = np.log(p / p.sum())
-    return PieceModel(pieces, logp, float(logp.min() - np.log(100)))
+    return PieceModel(pieces, logp, float(logp.min() - np.log(100)), ranked=bool(ranked))
 
 
 def count_words(documents: DataFrame) -> DataFrame:
@@ -273,28 +276,25 @@ def fit(documents: DataFrame, model_file: str, rounds: int = 2) -> TextModel:
     tokens, distinct = counted.agg(F.sum("n_train"), F.count(F.when(F.col("n_train") > 0, 1))).first()
     ends = documents.where("train").count()
     tokens, distinct = (tokens or 0) + ends, distinct + (ends > 0)
-    pieces = learn_pieces(counted, ends, load_pieces(model_file), rounds)
-    spelt = np.log(distinct / (tokens + distinct)) if tokens else 0.0
-
-    def with_whole(logp, n):
-        """A word's probability by its pieces and, if it was seen, by its own arc."""
-        with np.errstate(divide="ignore"):
-            return np.logaddexp(spelt + logp, np.log(n / max(tokens + distinct, 1)))
+    pieces = load_pieces(model_file)
+    if pieces.ranked:
+        pieces = learn_pieces(counted, ends, pieces, rounds)
+    else:
+        pieces = replace(pieces, end=float(np.log((ends + 0.1) / (tokens + 0.1))))
 
     def run(batches):
         for block in gathered(batches, WORD_BLOCK):
-            logp = with_whole(pieces.word_logp(block.column("word").to_pylist()), np.array(block.column("n_train")))
-            yield from block.append_column("logp", pa.array(logp)).to_batches()
+            yield from block.append_column("logp", pa.array(pieces.word_logp(block.column("word").to_pylist()))).to_batches()
 
     words = stored(counted.mapInArrow(run, "word string, n_train long, n_all long, logp double"), "word-scores")
-    return TextModel(replace(pieces, end=float(with_whole(pieces.end, ends))), words, tokens, distinct, ends)
+    return TextModel(pieces, words, tokens, distinct, ends)
 
 
 def score(documents: DataFrame, model: TextModel, common: int = 150_000) -> DataFrame:
     """Per document: doc_id, n_tokens, n_known, base_score and score, the latter two log10 probabilities.
 
-    ``base_score`` takes words by their add-one frequency, ``score`` sums each
-    word's lattice. Every text ends with one token more; null text has that
+    ``base_score`` takes words by their add-one frequency, ``score`` sums over all
+    segmentations of the text. Every text ends with one token more; null text has that
     alone. Rows that repeat an id and a text are one document, with one result.
 
     The ``common`` most frequent words, found in nearly every text, are looked

@@ -144,6 +144,27 @@ def test_text_likelihood_of_each_document(spark):
     assert lattice.score(docs.limit(0), lattice.fit(docs.limit(0), path)).count() == 0
 
 
+def test_score_sums_all_segmentations_of_a_text(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rows = [(1, "the cats sat there"), (2, "a hatter, \u65e5 too"), (3, "the the")]
+    model = lattice.fit(table(spark, rows).withColumn("train", F.lit(True)), path)
+    known = dict(zip(model.pieces.pieces, np.exp(model.pieces.logp)))
+
+    def ways(text):
+        """Probabilities of all ways to cut a whole text, word marks included, into pieces that don't cross one."""
+        if not text:
+            yield 1.0
+        for n in range(1, len(text) + 1):
+            if lattice.START in text[1:n]:
+                break
+            p = known.get(text[:n], np.exp(model.pieces.unknown) if n == 1 else 0.0)
+            if p:
+                yield from (p * rest for rest in ways(text[n:]))
+    for r in lattice.score(table(spark, rows), model).collect():
+        text = "".join(lattice.START + w for w in dict(rows)[r["doc_id"]].split())
+        assert math.isclose(r["score"], math.log10(sum(ways(text))) + model.pieces.end / math.log(10), rel_tol=1e-9)
+
+
 def test_rule_counts_and_verdicts(spark):
     rng = random.Random(3)
     texts = [prose(rng, 120), prose(rng, 30), "a b c a b c", "x\ny\nx\n \nx", "one # two $$ three", prose(rng, 40) * 3,
@@ -196,6 +217,39 @@ def test_short_line_groups_go_and_single_lines_stay(spark):
                    6: ("\n\nt", 0), 7: ("\n\nu", 0), None: ("v\nw", 0), 8: ("v", 2)}
 
 
+def plain_line_dedup(rows):
+    """Lines cut from each document: those in two neighbouring lines, not both blank, that came before without a shared line."""
+    first, cut = {}, {i: set() for i, _ in rows}
+    for i, text in sorted(rows):
+        lines = text.split("\n")
+        for k in range(len(lines) - 1):
+            pair = tuple(lines[k:k + 2])
+            if "".join(pair).strip():
+                where = first.setdefault(pair, (i, k))
+                if where[0] != i or k >= where[1] + 2:
+                    cut[i] |= {k, k + 1}
+    return {i: ("\n".join(x for k, x in enumerate(t.split("\n")) if k not in cut[i]), len(cut[i])) for i, t in rows}
+
+
+def test_line_dedup_against_plain_search(spark):
+    rng = random.Random(9)
+    for kinds in (3, 12, 60):
+        passages = [[f"line {rng.randrange(kinds)}" for _ in range(rng.randint(1, 14))] for _ in range(12)]
+        rows = [(i, "\n".join(x for _ in range(rng.randint(1, 5)) for x in [*rng.choice(passages), *["", f"own {rng.random()}"][:rng.randint(0, 2)]]))
+                for i in range(80)]
+        out = {r["doc_id"]: (r["text"], r["n_cut_lines"]) for r in line_dedup.remove_repeated(table(spark, rows)).collect()}
+        assert out == plain_line_dedup(rows)
+
+
+def test_chunks_of_a_passage_do_not_depend_on_what_comes_before(spark):
+    rng = random.Random(10)
+    passage = [prose(rng, 6) for _ in range(60)]
+    rows = [(0, "\n".join(passage)), (1, "\n".join(["new", *passage])), (2, "\n".join([prose(rng, 5) for _ in range(7)] + passage))]
+    found = table(spark, rows).select("doc_id", F.explode(line_dedup.chunks(F.split("text", "\n"))).alias("c")).select("doc_id", "c.*").collect()
+    texts = [{tuple(rows[i][1].split("\n")[r["start"]:r["start"] + r["n"]]) for r in found if r["doc_id"] == i} for i in range(3)]
+    assert len(texts[0] & texts[1] & texts[2]) >= len(texts[0]) - 2 >= 5
+
+
 def test_repeated_passages_go_and_first_ones_stay(spark):
     rng = random.Random(6)
     passage, a, b = prose(rng, 72), prose(rng, 45), prose(rng, 45)
