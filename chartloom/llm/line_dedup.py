@@ -54,7 +54,8 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
         "doc_id", "_key", "c.*", F.array_join(F.slice("lines", F.col("c.start") + 1, F.col("c.n")), "\n").alias("chunk"))
     texts = stored(texts.where(F.col("chunk").rlike(SOLID)), "chunk-texts")
     is_first = place == F.col("first")
-    firsts = texts.where(is_first).select("hash", F.col("chunk").alias("_first")).distinct()
+    # Stored, so that adaptive execution can split a chunk that a large share of the documents have.
+    firsts = stored(texts.where(is_first).select("hash", F.col("chunk").alias("_first")).distinct(), "first-chunks")
     return texts.where(~is_first).join(firsts, "hash").where("chunk = _first").select("_key", "start", "n").distinct()
 
 
