@@ -18,13 +18,13 @@ from chartloom.operators.trends import current_with_ids
 from chartloom.session import checkpointed, stored
 
 
-def track_artist_sets(track_ids: DataFrame, catalog_tracks: DataFrame) -> DataFrame:
-    """(track_id, artists): sorted distinct usable artist ids of each given track's newest document."""
+def track_artist_sets(catalog_tracks: DataFrame, track_ids: DataFrame | None = None) -> DataFrame:
+    """(track_id, artists): sorted distinct usable artist ids of each track's newest document, of all or only the given tracks."""
     tracks = latest_tracks(catalog_tracks, ["artists"])
+    if track_ids is not None:
+        tracks = tracks.join(track_ids, tracks["id"] == track_ids["track_id"], "left_semi")
     arr = F.sort_array(F.array_distinct(F.filter(F.col("artists.id"), lambda a: a.isNotNull() & (a != ""))))
-    return (tracks.join(track_ids, tracks["id"] == track_ids["track_id"], "left_semi")
-                  .select(F.col("id").alias("track_id"), arr.alias("artists"))
-                  .where(F.size("artists") > 0))
+    return tracks.select(F.col("id").alias("track_id"), arr.alias("artists")).where(F.size("artists") > 0)
 
 
 def _pairs(arr) -> F.Column:
@@ -41,8 +41,7 @@ def artist_collab_pairs(chart_entries: DataFrame, catalog_tracks: DataFrame) ->
     """
     rows = current_with_ids(chart_entries, "uri", "streams").where(F.col("track_id").isNotNull())
     per_track = rows.groupBy("track_id").agg(F.sum("streams").alias("streams"))
-    sets = track_artist_sets(per_track.select("track_id"), catalog_tracks)
-    pairs = (sets.join(per_track, "track_id")
+    pairs = (track_artist_sets(catalog_tracks).join(per_track, "track_id")
              .select("track_id", "streams", F.explode(_pairs(F.col("artists"))).alias("p")))
     return pairs.groupBy("p.artist_a", "p.artist_b").agg(
         F.count(F.lit(1)).cast("int").alias("tracks"), F.sum("streams").alias("streams"))
@@ -52,7 +51,7 @@ def charted_artist_sets(chart_entries: DataFrame, catalog_tracks: DataFrame) ->
     """Credit sets of every charted track (any landed row), from its newest catalogue document."""
     charted = (with_track_id(chart_entries).select("track_id").where(F.col("track_id").isNotNull())
                .distinct())
-    return track_artist_sets(charted, catalog_tracks)
+    return track_artist_sets(catalog_tracks, charted)
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
