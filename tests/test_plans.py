@@ -74,3 +74,23 @@ def test_copies_are_combined_before_the_shuffle(plans):
     tree = text[:text.index("(1) Scan parquet")]
     shuffles = tree.split("Exchange hashpartitioning") if "hashpartitioning" in tree else tree.split("Exchange (")
     assert "SortAggregate" not in shuffles[1] and "HashAggregate" in shuffles[2].split("Scan")[0]
+
+
+def test_credits_remove_copies_by_hashing(spark):
+    from chartloom.operators import charts
+    plan = _plan(charts.dated_rows(read_table(spark, data_dir("sf0.01"), "chart_entries"), *charts.CHART_COLUMNS))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_an_append_searches_only_its_own_dates(spark, tmp_path):
+    from datetime import date
+
+    from chartloom.sources.sinks import append_new_by_date, on_dates, read_back
+    days = [date(2026, 1, d) for d in (1, 8, 15)]
+    rows = spark.createDataFrame([(d, k) for d in days for k in range(3)], "chart_date date, k int")
+    append_new_by_date(rows, str(tmp_path), ["chart_date", "k"])
+    append_new_by_date(rows.where("chart_date = '2026-01-15'"), str(tmp_path), ["chart_date", "k"], dates=days[2:])
+    stored = read_back(spark, str(tmp_path), rows)
+    assert stored.count() == 9
+    picked = next(line for line in _plan(stored.where(on_dates(days[2:]))).splitlines() if "PartitionFilters" in line)
+    assert "2026-01-15" in picked
