@@ -7,9 +7,16 @@ the short lists, and probes the long ones by binary search for the few
 documents that the short ones leave.
 
 Such a search needs all lists of its documents in one place. Documents that may
-link get there by bands of min-hashes (Broder, 1997): a fixed number of keys per
-document, however long, one of which a linked pair shares but for a chance of
-``MISSED``. Texts that only have a passage in common rarely share one.
+link get there by shared keys, of which there are two kinds:
+
+* Parts (Arasu, Ganti and Kaushik, 2006): a hash deals the shingles of a set to
+  more parts than linked sets of that size can have differences, so at least one
+  part is the same in both. No link is lost. The number of keys grows with the
+  text and with the differences allowed, which suits high similarities.
+* Bands of min-hashes (Broder, 1997): a fixed number of keys per document,
+  however long, one of which a linked pair shares but for a chance of ``MISSED``.
+
+Texts that only have a passage in common rarely share a key of either kind.
 """
 
 from __future__ import annotations
@@ -27,6 +34,12 @@ from chartloom.session import Scratch, stored
 BLOCK = 2000
 #: Chance that two documents right at the similarity asked for are never compared. It falls fast above.
 MISSED = 1e-6
+#: Sets whose sizes differ by less than this factor are dealt to the same number of parts.
+SIZE_STEP = 1.25
+#: One part in so many may be empty in both sets of a pair without hiding a part that they share.
+SPARE = 64
+#: How often a set with too many empty parts is dealt again before its empty parts count as keys.
+DEALS = 8
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _IS_WORD = np.array([b not in b" \t\n\x0b\x0c\r" for b in range(256)])
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -71,6 +84,46 @@ def band_keys(found: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return keys
 
 
+def size_classes(n: int, percent: int) -> list[int]:
+    """Largest sizes of the classes of a set of ``n`` shingles and of the larger sets that it may link with."""
+    largest, top, out = 100 * n // percent, 1, []
+    while not out or out[-1] < largest:
+        if top >= n:
+            out.append(top)
+        top = max(top + 1, int(top * SIZE_STEP))
+    return out
+
+
+def part_keys(found: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a set of shingles, at least one of which it shares with every set that it links with.
+
+    Two linked sets of at most ``top`` shingles differ in at most ``differ`` of
+    them, so of ``differ`` + 1 + ``spare`` parts more than ``spare`` are the same
+    in both. Empty parts say little and give no key. A set with more than
+    ``spare`` of them is dealt anew by another hash, and after ``DEALS`` times
+    they do give keys.
+    """
+    keys = []
+    for top in size_classes(len(found), percent):
+        differ = 2 * top * (100 - percent) // (100 + percent)
+        spare = (differ + 1) // SPARE
+        parts = differ + 1 + spare
+        for deal in range(DEALS):
+            dealt = mix(found ^ np.uint64(deal + 1))
+            part = ((dealt >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            begins = np.flatnonzero(np.diff(part[order], prepend=-1))
+            full = part[order[begins]]
+            content = np.zeros(parts, np.uint64)
+            content[full] = np.add.reduceat(mix(dealt[order]), begins)
+            names = np.arange(parts, dtype=np.uint64) + (np.uint64(top * DEALS + deal) << np.uint64(32))
+            named = mix(content + mix(names))
+            keys.append(named if deal == DEALS - 1 else named[full])
+            if parts - len(full) <= spare:
+                break
+    return np.concatenate(keys)
+
+
 def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join all sets which links connect: T-occurrence search with DivideSkip, set by set.
 
@@ -115,7 +168,7 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return out
 
 
-def similarity_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def similarity_groups(documents: DataFrame, size: int = 5, percent: int = 80, exact: bool = False) -> DataFrame:
     """Per row of ``documents`` (doc_id, text): doc_id, n_shingles and component_id.
 
     Two documents link when their sets of ``size``-word shingles have a
@@ -124,6 +177,10 @@ def similarity_groups(documents: DataFrame, size: int = 5, percent: int = 80) ->
     lies between ASCII white space, with ASCII capitals lowered. Null, empty
     and blank texts have no shingle and link with nothing. Rows with a null id
     take part; their group is named by its other ids, and is null without any.
+
+    ``exact`` finds every link. It writes about one key for every eight shingles
+    at 90 percent and more for less. Without it, 46 keys or so per document find
+    a link but for a chance of ``MISSED``.
     """
     spark = documents.sparkSession
     python_ready(spark)
@@ -138,10 +195,13 @@ def similarity_groups(documents: DataFrame, size: int = 5, percent: int = 80) ->
                 sizes.append(len(found))
                 # Equal sets are one node, however many documents have them.
                 nodes.append(int(mix(mix(found ^ np.uint64(77)).sum(keepdims=True)).view(np.int64)[0]) if len(found) else None)
-                keys.append(band_keys(found, factors).view(np.int64) if len(found) else [])
+                if len(found):
+                    keys.append((part_keys(found, percent) if exact else band_keys(found, factors)).view(np.int64))
+                else:
+                    keys.append([])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("key"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "key", "n_shingles", "node", "bands"])
+                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "key", "n_shingles", "node", "shared"])
 
     def sets(batches):
         for batch in batches:
@@ -157,13 +217,13 @@ def similarity_groups(documents: DataFrame, size: int = 5, percent: int = 80) ->
 
     with Scratch(spark) as scratch:
         described = scratch.stored(docs.mapInArrow(
-            describe, f"doc_id {dict(docs.dtypes)['doc_id']}, key long, n_shingles long, node long, bands array<long>"),
-            "shingle-bands")
-        # Documents that share a band may link. Each is tied to the smallest of them, not to all.
-        by_band = described.select("node", F.explode("bands").alias("band"))
-        shared = scratch.stored(by_band.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-                                .where("hub != last").select("band", "hub"), "shared-bands")
-        ties = by_band.join(small_side(shared, 500_000), "band").where("node != hub").select(
+            describe, f"doc_id {dict(docs.dtypes)['doc_id']}, key long, n_shingles long, node long, shared array<long>"),
+            "shingle-keys")
+        # Documents that share a key may link. Each is tied to the smallest of them, not to all.
+        by_key = described.select("node", F.explode("shared").alias("at"))
+        hubs = scratch.stored(by_key.groupBy("at").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+                              .where("hub != last").select("at", "hub"), "shared-keys")
+        ties = by_key.join(small_side(hubs, 500_000), "at").where("node != hub").select(
             F.col("node").alias("src"), F.col("hub").alias("dst"))
         maybe = connected_components(ties)
 

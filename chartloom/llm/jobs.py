@@ -83,4 +83,4 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to nine tenths."""
-    return jaccard.similarity_groups(read_table(spark, data_dir, "documents"), size=3, percent=90)
+    return jaccard.similarity_groups(read_table(spark, data_dir, "documents"), size=3, percent=90, exact=True)

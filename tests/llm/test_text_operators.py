@@ -330,8 +330,8 @@ def test_top_k_skips_far_groups():
     assert sum(compared) < 2000
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
-def test_similarity_groups_equal_brute_force(spark, size, percent):
+@pytest.mark.parametrize(("size", "percent", "exact"), [(3, 90, True), (5, 80, True), (5, 80, False)])
+def test_similarity_groups_equal_brute_force(spark, size, percent, exact):
     rng = random.Random(10)
     rows = []
     for base in range(60):
@@ -341,7 +341,8 @@ def test_similarity_groups_equal_brute_force(spark, size, percent):
             for _ in range(rng.randint(0, max(1, len(words) // 45))):
                 edited[rng.randrange(len(edited))] = rng.choice(WORDS)
             rows.append((len(rows), " ".join(edited).title()))
-    got = {r["doc_id"]: r["component_id"] for r in jaccard.similarity_groups(table(spark, rows), size, percent).collect()}
+    found = jaccard.similarity_groups(table(spark, rows), size, percent, exact)
+    got = {r["doc_id"]: r["component_id"] for r in found.collect()}
 
     def shingle(text):
         w = text.lower().split()
@@ -353,3 +354,24 @@ def test_similarity_groups_equal_brute_force(spark, size, percent):
             low, high = sorted((top[a], top[b]))
             top = [low if t == high else t for t in top]
     assert got == dict(enumerate(top)) and len(set(top)) < len(rows)
+
+
+@pytest.mark.parametrize("percent", [60, 80, 90, 97])
+def test_sets_right_at_the_threshold_share_a_part(percent):
+    rng = np.random.default_rng(percent)
+    for n in [*range(1, 120), 700, 5000]:
+        whole = np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64))
+        less = rng.permutation(whole)[:-(-n * percent // 100)]
+        added = rng.integers(0, 1 << 63, max(100 * len(less) // percent - n, 0)).astype(np.uint64)
+        other = np.unique(np.concatenate([less, added]))
+        assert 100 * len(less) >= percent * len(np.union1d(whole, other))
+        assert len(np.intersect1d(jaccard.part_keys(whole, percent), jaccard.part_keys(other, percent)))
+
+
+def test_sets_with_empty_parts_are_dealt_again(monkeypatch):
+    monkeypatch.setattr(jaccard, "DEALS", 2)
+    rng = np.random.default_rng(1)
+    for n in range(20, 200):
+        whole = np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64))
+        half = whole[:-(-n // 2)]
+        assert len(np.intersect1d(jaccard.part_keys(whole, 50), jaccard.part_keys(half, 50)))
