@@ -46,9 +46,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text counts of every document and whether it passes the quality rules."""
+    """Text counts of every document and whether it passes the quality rules.
+
+    The rule that rejected it first is left out, as that depends on measured times.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return rules.apply_rules(docs).drop("text")
+    return rules.apply_rules(docs).drop("text", "rejected_by")
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,20 +140,20 @@ def fit(documents: DataFrame, per_language: int = 1000, alpha: float = 0.5, l1:
     """Fit on the ``text`` and ``lang`` of ``documents``; rows without either are left out.
 
     Document frequencies cover all rows. The weights come from about
-    ``per_language`` whole texts of each language, chosen by a hash of the
-    text; a fifth of them sets the temperature instead. Without any labelled
+    ``per_language`` different whole texts of each language, chosen by a hash of
+    the text; a fifth of them sets the temperature instead. Without any labelled
     text the model knows no language and answers ``und``.
     """
     python_ready(documents.sparkSession)
     known = documents.select("text", "lang").where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), np.ones(BUCKETS))
     seen = document_frequencies(known)
     idf = np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1
 
-    share = F.element_at(F.create_map(*[F.lit(v) for k in languages for v in (k, per_language / sizes[k])]), F.col("lang"))
+    share = F.element_at(F.create_map(*[F.lit(v) for k in languages for v in (k, per_language / max(sizes[k], 1))]), F.col("lang"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
     def vectors(batches):
@@ -163,8 +163,8 @@ def fit(documents: DataFrame, per_language: int = 1000, alpha: float = 0.5, l1:
                 [batch.column("lang"), pa.array([a.astype(np.int32) for a, _ in found], pa.list_(pa.int32())),
                  pa.array([c.astype(np.int32) for _, c in found], pa.list_(pa.int32()))], ["lang", "at", "n"])
 
-    # About per_language texts of each language: bounded, whatever the size of the corpus.
-    sample = known.where(draw < share).mapInArrow(vectors, "lang string, at array<int>, n array<int>").toArrow()
+    # About per_language texts of each language: bounded, whatever the size of the corpus and the copies in it.
+    sample = known.where(draw < share).distinct().mapInArrow(vectors, "lang string, at array<int>, n array<int>").toArrow()
     index = {k: i for i, k in enumerate(languages)}
     rows = sorted(((at := np.array(a.values), tfidf(at, np.array(n.values), idf), index[k.as_py()])
                    for k, a, n in zip(*(sample.column(c) for c in ("lang", "at", "n")), strict=True)),

@@ -65,9 +65,10 @@ def replicate(documents: DataFrame, rates: DataFrame, seed: int = 11) -> DataFra
         F.col("source").alias("_source"), F.col("upto").alias("_upto")), 10_000)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))
     count = F.size(F.filter("_upto", lambda p: p <= F.col("_draw")))
-    return (documents.withColumn("_draw", draw)
+    # Numbered as read, so that rows which are equal in id and text part ways as well.
+    return (documents.withColumn("_draw", draw).withColumn("_row", F.monotonically_increasing_id())
             .join(table, F.col("source").eqNullSafe(F.col("_source")))
             .withColumn("_count", count).where("_count > 0")
-            .select(*documents.columns, F.explode(F.sequence(F.lit(1), F.col("_count"))).alias("copy"))
-            .withColumn("_at", F.xxhash64(F.lit(seed + 1), "doc_id", "text", "copy"))
-            .repartition("_at").sortWithinPartitions("_at").drop("_at"))
+            .select(*documents.columns, "_row", F.explode(F.sequence(F.lit(1), F.col("_count"))).alias("copy"))
+            .withColumn("_at", F.xxhash64(F.lit(seed + 1), "_row", "copy"))
+            .repartition("_at").sortWithinPartitions("_at").drop("_at", "_row"))

@@ -109,7 +109,8 @@ def estimate_prior(p: np.ndarray, u: np.ndarray) -> float:
 def _feature_rows(batches):
     for batch in batches:
         x = [features(t.as_py() or "") for t in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("good"), pa.array(x, pa.list_(pa.float32()))], ["good", "x"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("good"), pa.array(x, pa.list_(pa.float32()))],
+                                         ["doc_id", "good", "x"])
 
 
 def fit(documents: DataFrame, positives: DataFrame, max_rows: int = 8000, steps: int = 3000,
@@ -117,20 +118,20 @@ def fit(documents: DataFrame, positives: DataFrame, max_rows: int = 8000, steps:
     """Fit on trusted ``positives`` (doc_id) and unlabelled ``documents`` (doc_id, text).
 
     At most ``max_rows`` documents of either kind are read, those whose ids
-    hash lowest, so the features that reach the driver are bounded. Ids that
-    are null or have no document are left out. Half of either set learns a
+    hash lowest, so the features that reach the driver are bounded. Of the rows
+    that share an id one counts. Ids that are null or have no document are left out. Half of either set learns a
     first classifier that scores the other half for the class prior.
     """
     spark = documents.sparkSession
     python_ready(spark)
-    pick = lambda ids, good: (ids.select("doc_id").where(F.col("doc_id").isNotNull())
-                              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-                              .distinct().select("doc_id", F.lit(good).alias("good")))
+    pick = lambda ids, good: (ids.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
+                              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).select("doc_id", F.lit(good).alias("good")))
     chosen = pick(positives.join(documents.select("doc_id"), "doc_id", "left_semi"), True).unionByName(
         pick(documents, False))
     # ``chosen`` has at most 2 * max_rows ids.
-    rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("good", "text")
-            .mapInArrow(_feature_rows, "good boolean, x array<float>").toArrow())
+    rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .mapInArrow(_feature_rows, f"doc_id {dict(documents.dtypes)['doc_id']}, good boolean, x array<float>")
+            .groupBy("doc_id", "good").agg(F.min("x").alias("x")).select("good", "x").toArrow())
     x = np.array(rows.column("x").combine_chunks().flatten(), np.float32).reshape(-1, N_FEATURES)
     good = np.array(rows.column("good"), bool)
     if not good.any() or good.all():
