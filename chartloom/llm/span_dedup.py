@@ -9,6 +9,7 @@ places that their own words choose, so copies are split alike.
 from __future__ import annotations
 
 import re
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -29,6 +30,10 @@ _DENSE_CHAR = re.compile(f"[{_DENSE}]")
 _UNIT = re.compile(rf"[{_DENSE}]|[^\s{_DENSE}]+")
 #: A long sentence is split before a word whose hash is the smallest among so many on either side.
 _REACH = 4
+#: So many consecutive sentences are a passage however short, if each has at least ``REAL_WORDS`` words:
+#: list numbers and initials end in a full stop as well.
+SEVERAL = 3
+REAL_WORDS = 3
 
 
 def sentences(text: str) -> list[tuple[int, int]]:
@@ -54,10 +59,11 @@ def split_long(text: str, start: int, end: int) -> list[tuple[int, int]]:
 def runs(text: str, least_sentences: int, least_words: int) -> set[tuple[int, int]]:
     """Sliding runs of consecutive sentences, as (start, end) in the text.
 
-    One run begins and one ends at every sentence, each the shortest with at
-    least ``least_sentences`` sentences and ``least_words`` words. The lengths
-    depend on the sentences alone, so a copied passage has the same runs
-    wherever it stands, and they cover it from end to end. Sentences of twice
+    One run begins and one ends at every sentence, each the shortest that has
+    either ``least_sentences`` sentences and ``least_words`` words, or
+    ``SEVERAL`` sentences of ``REAL_WORDS`` words or more. The lengths depend on
+    the sentences alone, so a copied passage has the same runs wherever it
+    stands, and they cover it from end to end. Sentences of twice
     ``least_words`` are split and their parts count as sentences. A text of a
     single sentence is a run if it has ``least_words``.
     """
@@ -69,25 +75,18 @@ def runs(text: str, least_sentences: int, least_words: int) -> set[tuple[int, in
         counts += [n_words(text[x:y]) for x, y in parts] if len(parts) > 1 else [n]
     if len(found) == 1 and counts[0] >= least_words:
         return set(found)
-    out = set()
-    last, n = 0, 0
-    for first in range(len(found)):
-        while last < len(found) and (n < least_words or last - first < least_sentences):
-            n += counts[last]
-            last += 1
-        if n < least_words or last - first < least_sentences:
-            break
-        out.add((found[first][0], found[last - 1][1]))
-        n -= counts[first]
-    first, n = len(found), 0
-    for last in range(len(found), 0, -1):
-        while first > 0 and (n < least_words or last - first < least_sentences):
-            first -= 1
-            n += counts[first]
-        if n < least_words or last - first < least_sentences:
-            break
-        out.add((found[first][0], found[last - 1][1]))
-        n -= counts[last - 1]
+    words = list(accumulate(counts, initial=0))
+    real = list(accumulate((n >= REAL_WORDS for n in counts), initial=0))
+    out, first = set(), 0
+    for last in range(1, len(found) + 1):
+        begins = first
+        while (last - first >= least_sentences and words[last] - words[first] >= least_words
+               or real[last] - real[first] >= SEVERAL):
+            # The shortest run from ``first``; the last one found here is also the shortest up to ``last``.
+            out.add((found[first][0], found[last - 1][1]))
+            first += 1
+        if first == begins and first:
+            out.add((found[first - 1][0], found[last - 1][1]))
     return out
 
 

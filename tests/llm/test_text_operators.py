@@ -78,6 +78,31 @@ def test_quality_finds_bad_text_without_bad_labels(spark):
     assert sum(out[i] for i, _ in good) >= 590 and sum(out[i] for i, _ in bad) <= 10
 
 
+def test_samples_stay_bounded_when_ids_and_texts_repeat(spark, monkeypatch):
+    sizes = []
+    learn, descend = language._learn, quality._descend
+    monkeypatch.setattr(language, "_learn", lambda rows, *a: (sizes.append(len(rows)), learn(rows, *a))[1])
+    monkeypatch.setattr(quality, "_descend", lambda p, u, *a: (sizes.append(len(p) + len(u)), descend(p, u, *a))[1])
+    docs = table(spark, [(max(i - 9900, 1), f"text {max(i - 9900, 1)}", "aa") for i in range(10_000)])
+    language.fit(docs, per_language=1000)
+    quality.fit(docs, docs.where("doc_id < 50"), max_rows=60, steps=20)
+    assert 60 <= sizes[0] <= 99 and sizes[-1] == 49 + 60
+
+
+def test_equal_rows_are_spread_when_mixing(spark):
+    docs = table(spark, [(1, "same", None, "a")] * 4000)
+    rates = spark.createDataFrame([("a", 2.0)], "source string, rate double")
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(joined)
+    spark.conf.set(joined, "false")
+    try:
+        out = mixing.replicate(docs, rates).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(joined, before)
+    n = [r["count"] for r in out]
+    assert len(n) > 1 and max(n) < 2 * min(n)
+
+
 def test_prior_estimate():
     rng = np.random.default_rng(0)
     good, bad = rng.normal(3, 1, 4000), rng.normal(-3, 1, 4000)
@@ -258,6 +283,40 @@ def test_repeated_passages_go_and_first_ones_stay(spark):
     assert out == {1: f"{a} {passage}", 2: b, 3: f"{b[:50]}. ", 4: ""}
 
 
+def test_short_sentences_and_brute_force_agree(spark):
+    rng = random.Random(21)
+    known = [" ".join(rng.choices(WORDS, k=rng.choice([1, 2, 3, 5, 9, 14]))) + "." for _ in range(30)]
+    texts = []
+    for _ in range(40):
+        text = []
+        while len(text) < 12:
+            at = rng.randrange(28)
+            text += known[at:at + rng.randint(1, 6)] if rng.random() < 0.5 else [prose(rng, 8).replace(".", "") + "."]
+        texts.append(text)
+
+    def passage(run):
+        n = [len(x.split()) for x in run]
+        return len(run) >= 2 and sum(n) >= 20 or sum(x >= 3 for x in n) >= 3
+    seen, want = set(), {}
+    for i, text in enumerate(texts):
+        gone = set()
+        for a, b in itertools.combinations(range(len(text) + 1), 2):
+            run = tuple(text[a:b])
+            if passage(run):
+                if run in seen:
+                    gone.update(range(a, b))
+                seen.add(run)
+        want[i] = " ".join(x for j, x in enumerate(text) if j not in gone)
+    docs = table(spark, [(i, " ".join(t)) for i, t in enumerate(texts)])
+    got = {r["doc_id"]: r["text"].strip() for r in span_dedup.remove_repeated(docs).collect()}
+    assert got == want and sum(map(len, want.values())) < 0.8 * sum(len(" ".join(t)) for t in texts)
+
+
+def test_initials_and_list_numbers_are_no_passage(spark):
+    rows = [(i, f"J. R. R. {prose(random.Random(i), 8)}. 1. 2. 3. {prose(random.Random(-i), 8)}.") for i in range(1, 9)]
+    assert {r["doc_id"]: r["text"] for r in span_dedup.remove_repeated(table(spark, rows)).collect()} == dict(rows)
+
+
 def test_repeated_passages_go_in_any_script_and_without_full_stops(spark):
     rng = random.Random(12)
     say = lambda first, n: "".join(chr(first + rng.randrange(80)) for _ in range(n))
