@@ -9,6 +9,8 @@ stored one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +23,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Drop documents that the quality classifier rejects; it learns from the labelled good ones."""
     labels = read_table(spark, data_dir, "labels").where(F.col("quality") == 1)
     model = quality.fit(docs, labels)
-    return quality.score(docs, model).where("predicted = 1").select(docs.columns)
+    return _applied(docs, lambda d: quality.score(d, model).where("predicted = 1"), "text")
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut groups of lines that an earlier document has; documents left without text go."""
-    cut = line_dedup.remove_repeated(docs).where("n_cut_lines = 0 or trim(text) != ''")
-    return _measured(cut).select(docs.columns)
+    return _measured(_applied(docs, lambda d: line_dedup.remove_repeated(d).where(
+        "n_cut_lines = 0 or trim(text) != ''"), "doc_id", "text"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,7 +46,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat documents at random so that small sources weigh more, and shuffle them."""
-    return mixing.replicate(docs, mixing.repetition_rates(docs)).select(docs.columns)
+    rates = mixing.repetition_rates(docs)
+    return _applied(docs, lambda d: mixing.replicate(d, rates), "doc_id", "source", "text")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,6 +55,16 @@ def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return packing.pack(docs)
 
 
+def _applied(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], *used: str) -> DataFrame:
+    """The columns of ``docs`` after an operator that reads those in ``used``.
+
+    The others go by another name meanwhile, so one called like a column that
+    the operator adds keeps its values.
+    """
+    names = [c if c in used else f"_column_{i}" for i, c in enumerate(docs.columns)]
+    return operator(docs.toDF(*names)).select(names).toDF(*docs.columns)
+
+
 def _measured(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars``, where the table has it, in line with the text."""
     if "n_chars" not in docs.columns:
