@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chartloom.operators.charts import dated_rows, distinct_rows, with_chart_keys, with_track_id
 from chartloom.operators.dimensions import merge_tracks, track_updates
-from chartloom.operators.enrich import attach_artists, credit_rows
+from chartloom.operators.enrich import credit_rows, rows_by_track, track_credits
 from chartloom.sources.payloads import (ARTIST_DOC_SCHEMA, FEATURE_NAMES, FEATURES_BODY_SCHEMA,
                                         TRACK_DOC_SCHEMA, decode, dedupe_responses,
                                         successful_docs)
@@ -144,12 +144,10 @@ def track_info(chart_entries: DataFrame, responses: DataFrame) -> DataFrame:
 
 def lookup_artist_credits(chart_entries: DataFrame, responses: DataFrame) -> DataFrame:
     """The credit fan-out driven by lookup responses: documents count under their own id."""
-    rows = with_track_id(dated_rows(chart_entries, "uri", "streams")).select(
-        "source_file", "rank", "chart_date", "track_id", "streams")
     tracks = docs_by_returned_id(responses, "tracks", TRACK_DOC_SCHEMA).select("id", "artists")
     artists = docs_by_returned_id(responses, "artists", ARTIST_DOC_SCHEMA).select(
         "id", "name", "popularity", "followers")
-    out = attach_artists(credit_rows(rows, tracks), artists)
+    out = credit_rows(rows_by_track(chart_entries, "streams"), track_credits(tracks, artists))
     return out.select("source_file", "rank", "chart_date", "track_id", "credit_pos", "artist_id",
                       "artist_name_from_track", "track_found", "artist_found", "artist_name",
                       "artist_popularity", "artist_followers", "streams")
