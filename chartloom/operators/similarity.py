@@ -1,153 +1,226 @@
 """Nearest-neighbour tracks over the seven 0-1 audio features, without a cross join.
 
-Equal vectors are searched as one point and share their neighbours.
-
-Approximate search: several random trees cut the points at percentiles of
-random projections into leaves of about the same size, however many points
-there are. Points of a leaf are compared, and so are the neighbours of the
-neighbours that this finds.
-
-Exact search: the approximate k-th distance r(x) bounds the true one, so every
-true neighbour y satisfies |d(x, p) - d(y, p)| <= r(x) for any pivot p. Points
-are kept in grids over their distances to four pivots, one grid for each power
-of two among the radii. A query uses the grid whose cells are just larger than
-its radius and so visits at most three cells per pivot.
+Points are cut into leaves of about the same size by a tree whose cuts come
+from a sample. A leaf's points are compared in one task, in memory, and only
+the best of each point leave it. Tracks with equal vectors are searched once,
+and no more of them than can be among anyone's neighbours are searched for.
+
+Approximate search: every point looks into its own leaf of several trees, each
+cut along other random directions.
+
+Exact search: a point's own leaf bounds the distance of its k-th neighbour.
+It then looks into every other leaf that reaches into the ball of this radius.
 """
 
 from __future__ import annotations
 
-import math
-import random
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.operators.catalog_docs import merged_features
-from chartloom.session import checkpointed
+from chartloom.session import checkpointed, ship_by_value
 
 SOUND = ("danceability", "energy", "speechiness", "acousticness", "instrumentalness", "liveness", "valence")
+VECTOR = [f"v{i}" for i in range(len(SOUND))]
+#: Points that the cuts of a tree are chosen from.
+SAMPLE = 200_000
+#: Points of a leaf in the exact search, and distances that are held at once.
+LEAF, PAIRS = 4096, 1 << 20
+#: A small allowance for rounding, as a part of the squared lengths.
+MARGIN = 1e-9
+FOUND = "id string, near array<struct<distance:double,id:string>>"
 
 
 def feature_vectors(audio_features: DataFrame) -> DataFrame:
     """(id, v0..v6): one vector per id, the max non-null value per feature; incomplete ids dropped."""
     merged = merged_features(audio_features, SOUND).dropna(subset=list(SOUND))
-    return merged.select("id", *[F.col(c).alias(f"v{i}") for i, c in enumerate(SOUND)])
-
-
-def _dist(a: str, b: str) -> Column:
-    return F.sqrt(sum((F.col(f"{a}{i}") - F.col(f"{b}{i}")) ** 2 for i in range(len(SOUND))))
-
-
-def _pairs_ranked(pairs: DataFrame, k: int) -> DataFrame:
-    """Exact distances of candidate pairs (x_id, y_id, x*, y*), best k per x by (distance, id)."""
-    d = pairs.select(F.col("x_id").alias("track_id"), F.col("y_id").alias("neighbor_id"),
-                     _dist("x", "y").alias("distance"))
-    w = Window.partitionBy("track_id").orderBy("distance", "neighbor_id")
-    return (d.withColumn("neighbor_rank", F.row_number().over(w)).where(F.col("neighbor_rank") <= k)
-             .select("track_id", F.col("neighbor_rank").cast("int"), "neighbor_id", "distance"))
-
-
-def _prefixed(vecs: DataFrame, p: str) -> DataFrame:
-    return vecs.select(F.col("id").alias(f"{p}_id"), *[F.col(f"v{i}").alias(f"{p}{i}") for i in range(len(SOUND))])
-
-
-VECTOR = [f"v{i}" for i in range(len(SOUND))]
-#: A small allowance for rounding in distances between 0 and 3.
-MARGIN = 1e-9
-
-
-def _points(vecs: DataFrame, k: int) -> DataFrame:
-    """(id, v0..v6, ids): distinct vectors under their smallest id, with the k + 1 smallest ids that have them."""
+    return merged.select("id", *[F.col(c).alias(v) for c, v in zip(SOUND, VECTOR)])
+
+
+@dataclass
+class Tree:
+    """Cuts of space along ``axes``. Node i sends points below ``cut[i]`` to ``below[i]``, others to ``above[i]``; a leaf to itself."""
+
+    axes: np.ndarray
+    axis: np.ndarray
+    cut: np.ndarray
+    below: np.ndarray
+    above: np.ndarray
+
+    def leaf_of(self, x: np.ndarray) -> np.ndarray:
+        x, node = x @ self.axes, np.zeros(len(x), int)
+        while True:
+            down = np.where(x[np.arange(len(x)), self.axis[node]] < self.cut[node], self.below[node], self.above[node])
+            if (down == node).all():
+                return node
+            node = down
+
+    def leaves_within(self, x: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(row, leaf) of every leaf that a point of ``x`` has within its radius."""
+        x, row, node, gap = x @ self.axes, np.arange(len(x)), np.zeros(len(x), int), np.zeros(x.shape)
+        done = []
+        while len(row):
+            end = self.below[node] == node
+            done.append((row[end], node[end]))
+            row, node, gap = row[~end], node[~end], gap[~end]
+            axis, at = self.axis[node], np.arange(len(row))
+            past = x[row, axis] - self.cut[node]
+            sides = []
+            for child, away in ((self.below[node], past), (self.above[node], -past)):
+                wider = gap.copy()
+                wider[at, axis] = np.maximum(gap[at, axis], away)
+                near = np.sqrt((wider ** 2).sum(1)) <= radius[row] + MARGIN
+                sides.append((row[near], child[near], wider[near]))
+            row, node, gap = (np.concatenate(part) for part in zip(*sides))
+        return tuple(np.concatenate(part) for part in zip(*done))
+
+
+def _tree(sample: np.ndarray, leaf: float, axes: np.ndarray) -> Tree:
+    """Halve the sample along its widest axis until at most ``leaf`` of its points are left together."""
+    x = sample @ axes
+    nodes, left = [[0, 0.0, 0, 0]], [(0, np.arange(len(x)))]
+    while left:
+        at, rows = left.pop()
+        spread = np.ptp(x[rows], axis=0) if len(rows) > max(leaf, 1) else np.zeros(1)
+        if not spread.max() > 0:
+            continue
+        axis = int(spread.argmax())
+        values = x[rows, axis]
+        cut = np.median(values)
+        if not (values < cut).any():
+            cut = values[values > cut].min()
+        nodes[at] = [axis, cut, len(nodes), len(nodes) + 1]
+        for side in (values < cut, values >= cut):
+            left.append((len(nodes), rows[side]))
+            nodes.append([0, 0.0, len(nodes), len(nodes)])
+    axis, cut, below, above = zip(*nodes)
+    return Tree(axes, np.array(axis), np.array(cut), np.array(below), np.array(above))
+
+
+def _trees(points: DataFrame, leaf: int, turns: list[np.ndarray]) -> list[Tree]:
+    n = points.count()
+    some = points.select(*VECTOR) if n <= SAMPLE else points.select(*VECTOR).sample(SAMPLE / n, 17)
+    sample = np.array(some.collect(), float).reshape(-1, len(VECTOR))
+    return [_tree(sample, leaf * min(1.0, SAMPLE / max(n, 1)), axes) for axes in turns]
+
+
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([np.asarray(rows.column(v), float) for v in VECTOR])
+
+
+def _placed(points: DataFrame, trees: list[Tree]) -> DataFrame:
+    """The points once for each tree, with their leaf there."""
+    def place(batches):
+        for batch in batches:
+            x = _matrix(batch)
+            for t, tree in enumerate(trees):
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(x), t), pa.int32()), pa.array(tree.leaf_of(x), pa.int32())],
+                                                 [*batch.schema.names, "tree", "leaf"])
+    return points.mapInArrow(place, points.schema.simpleString()[7:-1].replace(":", " ") + ", tree int, leaf int")
+
+
+def _best(x: np.ndarray, radius: np.ndarray, y: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row of x, row of y, distance): the k nearest of ``y`` within the radius of each ``x``, the earlier row first among equals."""
+    size = (y ** 2).sum(1)
+    own = (x ** 2).sum(1)
+    slack = MARGIN * (1 + own + size.max())
+    # Squared distances less the own squared length, by one product of matrices; the few that may count are then worked out in full.
+    short = np.column_stack([-2 * x, np.ones(len(x))]) @ np.column_stack([y, size]).T
+    most = radius ** 2 - own
+    if len(y) > k and not np.isfinite(radius).all():
+        most = np.minimum(most, np.partition(short, k - 1, axis=1)[:, k - 1])
+    row, col = np.nonzero(short <= (most + slack)[:, None])
+    squares = np.zeros(len(row))
+    for i in range(x.shape[1]):
+        squares += (x[row, i] - y[col, i]) ** 2
+    distance = np.sqrt(squares)
+    order = np.lexsort((col, distance, row))
+    row, col, distance = row[order], col[order], distance[order]
+    first = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return row[first], col[first], distance[first]
+
+
+def _nearest(asked: DataFrame, points: DataFrame, k: int) -> DataFrame:
+    """(id, near): for each row of ``asked`` its k nearest points of the same leaf within ``radius``, by distance and id."""
+    def search(q: pa.Table, d: pa.Table) -> pa.Table:
+        ids, near, sizes = q.column("id"), [], [np.zeros(0, int)]
+        if q.num_rows and d.num_rows:
+            d = d.sort_by("id")
+            x, y, radius = _matrix(q), _matrix(d), np.asarray(q.column("radius"), float)
+            step = max(1, PAIRS // len(y))
+            for at in range(0, len(x), step):
+                row, col, distance = _best(x[at:at + step], radius[at:at + step], y, k)
+                near.append((col, distance))
+                sizes.append(np.bincount(row, minlength=len(x[at:at + step])))
+        else:
+            ids = ids.slice(0, 0)
+        col, distance = (np.concatenate(part) for part in zip(*near)) if near else (np.zeros(0, int), np.zeros(0))
+        pairs = pa.StructArray.from_arrays([pa.array(distance, pa.float64()), d.column("id").take(pa.array(col, pa.int64())).combine_chunks()],
+                                           ["distance", "id"])
+        ends = pa.array(np.concatenate([[0], np.cumsum(np.concatenate(sizes))]), pa.int32())
+        return pa.table({"id": ids, "near": pa.ListArray.from_arrays(ends, pairs)})
+
+    keys = ("tree", "leaf")
+    return asked.groupBy(*keys).cogroup(points.groupBy(*keys)).applyInArrow(search, FOUND)
+
+
+def _merged(found: DataFrame, k: int) -> DataFrame:
+    """The k best of all that was found for an id."""
+    # Dealt first, as gathering lists before that would sort them and save nothing.
+    return (found.repartition("id").groupBy("id").agg(F.flatten(F.collect_list("near")).alias("near"))
+            .select("id", F.slice(F.sort_array(F.array_distinct("near")), 1, k).alias("near")))
+
+
+def _searched(vecs: DataFrame, k: int) -> DataFrame:
+    """(id, v0..v6, copy): the k + 1 smallest ids of every distinct vector, numbered. More can't be among anyone's neighbours."""
     w = Window.partitionBy(*VECTOR).orderBy("id")
-    first = vecs.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k + 1)
-    return first.groupBy(*VECTOR).agg(F.min("id").alias("id"), F.sort_array(F.collect_list("id")).alias("ids"))
+    return checkpointed(vecs.withColumn("copy", F.row_number().over(w)).where(F.col("copy") <= k + 1))
 
 
 def _for_every_id(vecs: DataFrame, points: DataFrame, near: DataFrame, k: int) -> DataFrame:
-    """Neighbours of all ids from those of the points: their own point's other ids come first."""
-    own = vecs.join(points.withColumnRenamed("id", "point"), VECTOR).select(F.col("id").alias("track_id"), "point", "ids")
-    others = (own.select("track_id", "point")
-              .join(near.select(F.col("track_id").alias("point"), F.col("neighbor_id").alias("other"), "distance"), "point")
-              .join(points.select(F.col("id").alias("other"), "ids"), "other").select("track_id", "ids", "distance"))
-    every = own.select("track_id", "ids", F.lit(0.0).alias("distance")).unionByName(others)
-    w = Window.partitionBy("track_id").orderBy("distance", "neighbor_id")
-    return (every.select("track_id", F.explode("ids").alias("neighbor_id"), "distance").where("track_id != neighbor_id")
-            .withColumn("neighbor_rank", F.row_number().over(w)).where(F.col("neighbor_rank") <= k)
-            .select("track_id", F.col("neighbor_rank").cast("int"), "neighbor_id", "distance"))
-
-
-def _leaves(points: DataFrame, trees: int, leaf: int, seed: int) -> DataFrame:
-    """Each point's leaf in every tree: (id, v0..v6, tree, b0, b1, b2)."""
-    rng = random.Random(seed)
-    along = lambda: sum(F.col(v) * rng.gauss(0, 1) for v in VECTOR)
-    rows = points.select("id", *VECTOR, F.explode(F.array(*[
-        F.struct(F.lit(t).alias("tree"), *[along().alias(f"p{j}") for j in range(3)]) for t in range(trees)])).alias("_t"))
-    rows = rows.select("id", *VECTOR, "_t.*")
-    ways = max(1, round((points.count() / leaf) ** (1 / 3)))
-    keys = ["tree"]
-    for j in range(3):
-        cuts = rows.groupBy(*keys).agg(F.percentile_approx(f"p{j}", [i / ways for i in range(1, ways)] or [0.5], 1000)
-                                       .alias("_cuts"))
-        place = F.col(f"p{j}")
-        at = F.size(F.filter("_cuts", lambda c: c < place)) if ways > 1 else F.lit(0)
-        rows = rows.join(cuts, keys).withColumn(f"b{j}", at).drop("_cuts")
-        keys.append(f"b{j}")
-    return rows.select("id", *VECTOR, *keys)
-
-
-def _near_points(points: DataFrame, k: int, trees: int, leaf: int, seed: int) -> DataFrame:
-    leaves = checkpointed(_leaves(points, trees, leaf, seed))
-    keys = ["tree", "b0", "b1", "b2"]
-    side = lambda p: leaves.select(*keys, F.col("id").alias(f"{p}_id"), *[F.col(v).alias(p + v[1:]) for v in VECTOR])
-    pairs = side("x").join(side("y"), keys).where("x_id != y_id").select("tree", "x_id", "y_id", _dist("x", "y").alias("d"))
-    w = Window.partitionBy("tree", "x_id").orderBy("d", "y_id")
-    found = checkpointed(pairs.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k)
-                         .select("x_id", "y_id").distinct())
-    best = lambda c: _pairs_ranked(c.join(_prefixed(points, "x"), "x_id").join(_prefixed(points, "y"), "y_id"), k)
-    near = checkpointed(best(found)).select(F.col("track_id").alias("x_id"), F.col("neighbor_id").alias("y_id"))
-    onward = (near.join(near.select(F.col("x_id").alias("y_id"), F.col("y_id").alias("z_id")), "y_id")
-              .where("x_id != z_id").select("x_id", F.col("z_id").alias("y_id")))
-    return best(near.unionByName(onward).distinct())
-
-
-def approx_neighbors(vecs: DataFrame, k: int = 10, trees: int = 8, leaf: int = 100, seed: int = 17) -> DataFrame:
-    """Up to k neighbours per id, with exact distances, nearly all of them among the true nearest."""
-    vecs = checkpointed(vecs)
-    points = checkpointed(_points(vecs, k))
-    return _for_every_id(vecs, points, _near_points(points, k, trees, leaf, seed), k)
+    """Neighbours of all ids: the k + 1 ids nearest to their vector, without themselves."""
+    by_vector = points.where("copy = 1").select("id", *VECTOR).join(near, "id").drop("id")
+    others = F.slice(F.filter("near", lambda n: n["id"] != F.col("id")), 1, k)
+    return (vecs.join(by_vector, VECTOR).select(F.col("id").alias("track_id"), F.posexplode(others).alias("at", "n"))
+            .select("track_id", (F.col("at") + 1).alias("neighbor_rank"), F.col("n.id").alias("neighbor_id"), "n.distance"))
 
 
-PIVOTS = ((0.0,) * 7, (1.0,) * 7, (1.0, 0.0, 1.0, 0.0, 1.0, 0.0, 1.0), (0.0, 1.0, 0.0, 1.0, 0.0, 1.0, 0.0))
+def approx_neighbors(vecs: DataFrame, k: int = 10, trees: int = 8, leaf: int = 1000, seed: int = 17) -> DataFrame:
+    """Up to k neighbours per id, with exact distances, nearly all of them among the true nearest."""
+    ship_by_value()
+    vecs = checkpointed(vecs)
+    points = _searched(vecs, k)
+    rng = np.random.default_rng(seed)
+    turns = [np.linalg.qr(rng.normal(size=(len(VECTOR), len(VECTOR))))[0] for _ in range(trees)]
+    placed = _placed(points, _trees(points.where("copy = 1"), leaf, turns))
+    asked = placed.where("copy = 1").withColumn("radius", F.lit(float("inf")))
+    return _for_every_id(vecs, points, _merged(_nearest(asked, placed, k + 1), k + 1), k)
 
 
-def exact_neighbors(vecs: DataFrame, k: int = 10, seed: int = 17) -> DataFrame:
+def exact_neighbors(vecs: DataFrame, k: int = 10, leaf: int = LEAF) -> DataFrame:
     """Exact k nearest neighbours per id, ties by neighbour id; fewer if fewer exist."""
+    ship_by_value()
     vecs = checkpointed(vecs)
-    points = checkpointed(_points(vecs, k))
-    found = _near_points(points, k, 8, 100, seed).groupBy(F.col("track_id").alias("id")).agg(
-        F.count("*").alias("n"), F.max("distance").alias("r"))
-    # Points with too few neighbours so far look everywhere.
-    everywhere = math.sqrt(len(SOUND))
-    radius = F.when(F.col("n") >= k, F.col("r")).otherwise(everywhere) + MARGIN
-    level = F.greatest(F.ceil(F.log2("r")), F.lit(-20)).cast("int")
-    pcols, ccols = ([f"{c}{j}" for j in range(len(PIVOTS))] for c in "pc")
-    to_pivot = lambda p: F.sqrt(sum((F.col(v) - F.lit(x)) ** 2 for v, x in zip(VECTOR, p)))
-    placed = points.select("id", *[to_pivot(p).alias(c) for p, c in zip(PIVOTS, pcols)])
-    asked = checkpointed(placed.join(found, "id", "left").withColumn("r", F.coalesce(radius, F.lit(everywhere + MARGIN)))
-                         .withColumn("level", level))
-    # Radii lie between 2^-20 and 2^2: a handful of grids.
-    levels = [r["level"] for r in asked.select("level").distinct().collect()]
-    cell = F.pow(F.lit(2.0), F.col("level"))
-    grid = placed.withColumn("level", F.explode(F.array(*[F.lit(x) for x in levels]))) if levels else asked.limit(0)
-    grid = grid.select(F.col("id").alias("y_id"), "level", *[F.col(p).alias(f"y{p}") for p in pcols],
-                       *[F.floor(F.col(p) / cell).alias(c) for p, c in zip(pcols, ccols)])
-    for p, c in zip(pcols, ccols):
-        asked = asked.withColumn(c, F.explode(F.sequence(
-            F.floor((F.col(p) - F.col("r")) / cell), F.floor((F.col(p) + F.col("r")) / cell))))
-    inside = F.lit(True)
-    for p in pcols:
-        inside = inside & (F.abs(F.col(p) - F.col(f"y{p}")) <= F.col("r"))
-    pairs = asked.withColumnRenamed("id", "x_id").join(grid, ["level", *ccols]).where(inside & (F.col("x_id") != F.col("y_id")))
-    pairs = (pairs.select("x_id", "y_id", "r").join(_prefixed(points, "x"), "x_id").join(_prefixed(points, "y"), "y_id")
-             .where(_dist("x", "y") <= F.col("r")))
-    return _for_every_id(vecs, points, _pairs_ranked(pairs, k), k)
+    points = _searched(vecs, k)
+    trees = _trees(points.where("copy = 1"), leaf, [np.eye(len(VECTOR))])
+    placed = _placed(points, trees)
+    asked = placed.where("copy = 1").withColumn("radius", F.lit(float("inf")))
+    own = checkpointed(_nearest(asked, placed, k + 1))
+    # Points whose leaf holds too few others look everywhere.
+    radius = F.when(F.size("near") > k, F.element_at("near", -1)["distance"]).otherwise(float("inf"))
+
+    def reach(batches):
+        for batch in batches:
+            x, r = _matrix(batch), np.asarray(batch.column("radius"), float)
+            row, near = trees[0].leaves_within(x, r)
+            other = near != np.asarray(batch.column("leaf"))[row]
+            out = batch.take(pa.array(row[other]))
+            yield out.set_column(out.schema.get_field_index("leaf"), "leaf", pa.array(near[other], pa.int32()))
+
+    onward = asked.drop("radius", "copy").join(own.select("id", radius.alias("radius")), "id")
+    onward = onward.mapInArrow(reach, "id string, " + ", ".join(f"{v} double" for v in VECTOR) + ", tree int, leaf int, radius double")
+    return _for_every_id(vecs, points, _merged(own.unionByName(_nearest(onward, placed, k + 1)), k + 1), k)

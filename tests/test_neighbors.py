@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chartloom.operators import similarity
 from chartloom.operators.graph import connected_components
 from chartloom.sources.sinks import replace_by_date
+from tests.test_plans import _plan
 
 VECTORS = "id string, v0 double, v1 double, v2 double, v3 double, v4 double, v5 double, v6 double"
 
@@ -26,6 +27,13 @@ def test_vectors_on_a_line_all_have_ten_neighbours(spark):
         assert len(got[i]) == 10 and sorted(round(abs(place[i] - place[j]), 9) for j in got[i]) == [d for d, _ in best]
 
 
+def test_neighbours_are_chosen_before_the_shuffle(spark):
+    vecs = spark.createDataFrame([(f"t{i:02}", *[i / 40] * 7) for i in range(40)], VECTORS)
+    for search in (similarity.exact_neighbors, similarity.approx_neighbors):
+        plan = _plan(search(vecs))
+        assert "FlatMapCoGroupsInArrow" in plan and "Window" not in plan
+
+
 def test_a_long_chain_is_one_component(spark):
     chain = spark.range(500).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
     pair = spark.createDataFrame([(900, 800), (7000, 7000)], "src long, dst long")
