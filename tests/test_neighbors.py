@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from chartloom.operators import similarity
@@ -27,6 +28,20 @@ def test_vectors_on_a_line_all_have_ten_neighbours(spark):
         assert len(got[i]) == 10 and sorted(round(abs(place[i] - place[j]), 9) for j in got[i]) == [d for d, _ in best]
 
 
+def test_exact_search_across_many_leaves(spark):
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.integers(0, 4, (300, 7)) / 4, rng.random((200, 7)).round(2), np.full((14, 7), 0.25), np.full((1, 7), 9.0)])
+    ids = [f"t{i:03}" for i in range(len(x))]
+    vecs = spark.createDataFrame([(i, *v.tolist()) for i, v in zip(ids, x)], VECTORS)
+    got = {i: [] for i in ids}
+    for r in sorted(similarity.exact_neighbors(vecs, leaf=20).collect(), key=lambda r: r["neighbor_rank"]):
+        got[r["track_id"]].append(r["neighbor_id"])
+    for i, own in enumerate(x):
+        squares = sum((own[c] - x[:, c]) ** 2 for c in range(7))
+        best = sorted((d, j) for d, j in zip(np.sqrt(squares), ids) if j != ids[i])[:10]
+        assert got[ids[i]] == [j for _, j in best]
+
+
 def test_neighbours_are_chosen_before_the_shuffle(spark):
     vecs = spark.createDataFrame([(f"t{i:02}", *[i / 40] * 7) for i in range(40)], VECTORS)
     for search in (similarity.exact_neighbors, similarity.approx_neighbors):
