@@ -70,10 +70,11 @@ def test_columns_are_pruned(plans):
 
 def test_copies_are_combined_before_the_shuffle(plans):
     text = plans["label_share_by_week"]
-    # Rows meet the short list of files first; then copies are hashed, not sorted, and reduced before they are shuffled.
+    # Copies drop out before the week's rows are shuffled. One sort finds them, as hashing would hold a task's rows twice.
     tree = text[:text.index("(1) Scan parquet")]
     shuffles = tree.split("Exchange hashpartitioning") if "hashpartitioning" in tree else tree.split("Exchange (")
-    assert "SortAggregate" not in shuffles[1] and "HashAggregate" in shuffles[2].split("Scan")[0]
+    assert "SortAggregate" not in shuffles[1] and shuffles[1].count("HashAggregate") == 1
+    assert "Window (" in shuffles[1] and shuffles[1].count("Sort (") == 1 and "Aggregate" not in shuffles[2].split("Scan")[0]
 
 
 def test_credits_remove_copies_by_hashing(spark):
