@@ -10,6 +10,8 @@ cut along other random directions.
 
 Exact search: a point's own leaf bounds the distance of its k-th neighbour.
 It then looks into every other leaf that reaches into the ball of this radius.
+Leaves that lie together are searched in one task, a region, so a point is
+sent once to each region that its ball reaches, and brings back one short list.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ VECTOR = [f"v{i}" for i in range(len(SOUND))]
 SAMPLE = 200_000
 #: Points of a leaf in the exact search, and distances that are held at once.
 LEAF, PAIRS = 4096, 1 << 20
+#: Leaves of a region at most, and regions at least while these have a leaf's points.
+TOGETHER, REGIONS = 16, 32
 #: A small allowance for rounding, as a part of the squared lengths.
 MARGIN = 1e-9
 FOUND = "id string, near array<struct<distance:double,id:string>>"
@@ -43,13 +47,17 @@ def feature_vectors(audio_features: DataFrame) -> DataFrame:
 
 @dataclass
 class Tree:
-    """Cuts of space along ``axes``. Node i sends points below ``cut[i]`` to ``below[i]``, others to ``above[i]``; a leaf to itself."""
+    """Cuts of space along ``axes``. Node i sends points below ``cut[i]`` to ``below[i]``, others to ``above[i]``; a leaf to itself.
+
+    ``region[i]`` is the part of the tree that a leaf is searched with.
+    """
 
     axes: np.ndarray
     axis: np.ndarray
     cut: np.ndarray
     below: np.ndarray
     above: np.ndarray
+    region: np.ndarray
 
     def leaf_of(self, x: np.ndarray) -> np.ndarray:
         x, node = x @ self.axes, np.zeros(len(x), int)
@@ -82,7 +90,8 @@ class Tree:
 def _tree(sample: np.ndarray, leaf: float, axes: np.ndarray) -> Tree:
     """Halve the sample along its widest axis until at most ``leaf`` of its points are left together."""
     x = sample @ axes
-    nodes, left = [[0, 0.0, 0, 0]], [(0, np.arange(len(x)))]
+    most = max(leaf, min(TOGETHER * leaf, len(x) / REGIONS))
+    nodes, left = [[0, 0.0, 0, 0, 0]], [(0, np.arange(len(x)))]
     while left:
         at, rows = left.pop()
         spread = np.ptp(x[rows], axis=0) if len(rows) > max(leaf, 1) else np.zeros(1)
@@ -93,12 +102,11 @@ def _tree(sample: np.ndarray, leaf: float, axes: np.ndarray) -> Tree:
         cut = np.median(values)
         if not (values < cut).any():
             cut = values[values > cut].min()
-        nodes[at] = [axis, cut, len(nodes), len(nodes) + 1]
+        nodes[at][:4] = [axis, cut, len(nodes), len(nodes) + 1]
         for side in (values < cut, values >= cut):
             left.append((len(nodes), rows[side]))
-            nodes.append([0, 0.0, len(nodes), len(nodes)])
-    axis, cut, below, above = zip(*nodes)
-    return Tree(axes, np.array(axis), np.array(cut), np.array(below), np.array(above))
+            nodes.append([0, 0.0, len(nodes), len(nodes), nodes[at][4] if len(rows) <= most else len(nodes)])
+    return Tree(axes, *(np.array(column) for column in zip(*nodes)))
 
 
 def _trees(points: DataFrame, leaf: int, turns: list[np.ndarray]) -> list[Tree]:
@@ -201,26 +209,78 @@ def approx_neighbors(vecs: DataFrame, k: int = 10, trees: int = 8, leaf: int = 1
     return _for_every_id(vecs, points, _merged(_nearest(asked, placed, k + 1), k + 1), k)
 
 
+def _nearest_in_region(asked: DataFrame, points: DataFrame, tree: Tree, k: int) -> DataFrame:
+    """(id, near): for each row of ``asked`` its k nearest points of the same region within ``radius``, by distance and id.
+
+    Without a radius, a row's own leaf is searched first and sets one. Rows that find nothing are left out.
+    """
+    def search(q: pa.Table, d: pa.Table) -> pa.Table:
+        if not (q.num_rows and d.num_rows):
+            return pa.table({"id": pa.array([], pa.string()), "near": pa.array([], pa.list_(pa.struct({"distance": pa.float64(), "id": pa.string()})))})
+        d = d.sort_by("id")
+        x, y, radius = _matrix(q), _matrix(d), np.asarray(q.column("radius"), float).copy()
+        home, leaves = np.asarray(q.column("leaf")), np.asarray(d.column("leaf"))
+        # Rows of each leaf, still by id.
+        by_leaf = np.argsort(leaves, kind="stable")
+        names, starts = np.unique(leaves[by_leaf], return_index=True)
+        members = dict(zip(names.tolist(), np.split(by_leaf, starts[1:])))
+        found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+
+        def look(rows, leaf):
+            there = members[leaf]
+            step = max(1, PAIRS // len(there))
+            for at in range(0, len(rows), step):
+                some = rows[at:at + step]
+                row, col, distance = _best(x[some], radius[some], y[there], k)
+                found.append((some[row], there[col], distance))
+                full = np.bincount(row, minlength=len(some)) == k
+                last = np.searchsorted(row, np.arange(len(some)), side="right") - 1
+                radius[some[full]] = np.minimum(radius[some[full]], distance[last[full]])
+
+        new = np.isinf(radius) & np.isin(home, names)
+        for leaf in np.unique(home[new]).tolist():
+            look(np.flatnonzero(new & (home == leaf)), leaf)
+        row, leaf = tree.leaves_within(x, radius)
+        other = np.isin(leaf, names) & ~(new[row] & (leaf == home[row]))
+        row, leaf = row[other], leaf[other]
+        for one in np.unique(leaf).tolist():
+            look(row[leaf == one], one)
+        row, col, distance = (np.concatenate(part) for part in zip(*found))
+        order = np.lexsort((col, distance, row))
+        row, col, distance = row[order], col[order], distance[order]
+        first = np.arange(len(row)) - np.searchsorted(row, row) < k
+        row, col, distance = row[first], col[first], distance[first]
+        pairs = pa.StructArray.from_arrays([pa.array(distance, pa.float64()), d.column("id").take(pa.array(col, pa.int64())).combine_chunks()],
+                                           ["distance", "id"])
+        rows, starts = np.unique(row, return_index=True)
+        return pa.table({"id": q.column("id").take(pa.array(rows, pa.int64())),
+                         "near": pa.ListArray.from_arrays(pa.array([*starts, len(row)], pa.int32()), pairs)})
+
+    return asked.groupBy("region").cogroup(points.groupBy("region")).applyInArrow(search, FOUND)
+
+
 def exact_neighbors(vecs: DataFrame, k: int = 10, leaf: int = LEAF) -> DataFrame:
     """Exact k nearest neighbours per id, ties by neighbour id; fewer if fewer exist."""
     ship_by_value()
     vecs = checkpointed(vecs)
     points = _searched(vecs, k)
-    trees = _trees(points.where("copy = 1"), leaf, [np.eye(len(VECTOR))])
-    placed = _placed(points, trees)
-    asked = placed.where("copy = 1").withColumn("radius", F.lit(float("inf")))
-    own = checkpointed(_nearest(asked, placed, k + 1))
-    # Points whose leaf holds too few others look everywhere.
+    tree, = _trees(points.where("copy = 1"), leaf, [np.eye(len(VECTOR))])
+    region = F.element_at(F.lit([int(r) for r in tree.region]), F.col("leaf") + 1)
+    placed = _placed(points, [tree]).withColumn("region", region).drop("tree")
+    asked = placed.where("copy = 1").drop("copy").withColumn("radius", F.lit(float("inf")))
+    own = checkpointed(_nearest_in_region(asked, placed.drop("copy"), tree, k + 1))
+    # Points whose region holds too few others look everywhere.
     radius = F.when(F.size("near") > k, F.element_at("near", -1)["distance"]).otherwise(float("inf"))
 
     def reach(batches):
         for batch in batches:
             x, r = _matrix(batch), np.asarray(batch.column("radius"), float)
-            row, near = trees[0].leaves_within(x, r)
-            other = near != np.asarray(batch.column("leaf"))[row]
-            out = batch.take(pa.array(row[other]))
-            yield out.set_column(out.schema.get_field_index("leaf"), "leaf", pa.array(near[other], pa.int32()))
-
-    onward = asked.drop("radius", "copy").join(own.select("id", radius.alias("radius")), "id")
-    onward = onward.mapInArrow(reach, "id string, " + ", ".join(f"{v} double" for v in VECTOR) + ", tree int, leaf int, radius double")
-    return _for_every_id(vecs, points, _merged(own.unionByName(_nearest(onward, placed, k + 1)), k + 1), k)
+            row, near = tree.leaves_within(x, r)
+            there = np.unique(np.column_stack([row, tree.region[near]]), axis=0)
+            there = there[there[:, 1] != np.asarray(batch.column("region"))[there[:, 0]]]
+            out = batch.take(pa.array(there[:, 0]))
+            yield out.set_column(out.schema.get_field_index("region"), "region", pa.array(there[:, 1], pa.int32()))
+
+    onward = asked.drop("radius").join(own.select("id", radius.alias("radius")), "id")
+    onward = onward.mapInArrow(reach, "id string, " + ", ".join(f"{v} double" for v in VECTOR) + ", leaf int, region int, radius double")
+    return _for_every_id(vecs, points, _merged(own.unionByName(_nearest_in_region(onward, placed.drop("copy"), tree, k + 1)), k + 1), k)

@@ -67,3 +67,17 @@ def test_a_large_date_is_written_by_several_tasks(spark, tmp_path):
         spark.conf.unset(size)
     files = [f for f in os.listdir(tmp_path / "out" / "chart_date=2024-01-04") if f.startswith("part-")]
     assert len(files) > 2 and spark.read.json(str(tmp_path / "out")).count() == 200_000
+
+
+def test_leaves_of_a_region_are_searched_together(spark):
+    x = np.random.default_rng(5).integers(0, 30, (500, 7)) / 30
+    tree = similarity._tree(x, 4, np.eye(7))
+    leaves = np.unique(tree.leaf_of(x))
+    assert 32 <= len(np.unique(tree.region[leaves])) < len(leaves) / 2
+    ids = [f"t{i:03}" for i in range(len(x))]
+    out = similarity.exact_neighbors(spark.createDataFrame([(i, *v.tolist()) for i, v in zip(ids, x)], VECTORS), leaf=4).collect()
+    got = {(r["track_id"], r["neighbor_rank"]): r["neighbor_id"] for r in out}
+    for i, own in enumerate(x):
+        squares = sum((own[c] - x[:, c]) ** 2 for c in range(7))
+        best = sorted((d, j) for d, j in zip(np.sqrt(squares), ids) if j != ids[i])[:10]
+        assert [got[ids[i], rank] for rank in range(1, 11)] == [j for _, j in best]
