@@ -28,7 +28,7 @@ def compare_with_stored(files: DataFrame, stored: DataFrame) -> DataFrame:
     ours = stored.withColumn("uri", normalize_track_id("uri")).select(
         F.col("source_file").alias("file_name"), F.lit(None).cast("int").alias("bad_line"),
         F.struct(*CHART_CSV_HEADER).alias("row"), F.lit(False).alias("in_file"), F.lit(True).alias("in_store"),
-    ).join(names, "file_name", "left_semi")
+    ).join(F.broadcast(names), "file_name", "left_semi")  # names are few beside stored rows, which then needn't be moved to be picked
     rows = raw.unionByName(ours).groupBy("file_name", "bad_line", "row").agg(
         F.max("in_file").alias("in_file"), F.max("in_store").alias("in_store"))
     both = {"malformed": F.col("bad_line").isNotNull(), "matched": F.col("in_file") & F.col("in_store"),

@@ -95,3 +95,18 @@ def test_an_append_searches_only_its_own_dates(spark, tmp_path):
     assert stored.count() == 9
     picked = next(line for line in _plan(stored.where(on_dates(days[2:]))).splitlines() if "PartitionFilters" in line)
     assert "2026-01-15" in picked
+
+
+def test_stored_rows_of_other_files_are_never_shuffled(spark):
+    from chartloom.operators.reconcile import compare_with_stored
+    from chartloom.sources.chart_csv import CHART_CSV_HEADER
+    small = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(small)
+    spark.conf.set(small, "-1")
+    try:
+        stored = read_table(spark, data_dir("sf0.01"), "chart_entries").select("source_file", *CHART_CSV_HEADER)
+        files = spark.createDataFrame([("regional-x-weekly-2026-01-01.csv", "made up for the test")], "file_name string, content string")
+        plan = _plan(compare_with_stored(files, stored))
+    finally:
+        spark.conf.set(small, before)
+    assert "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin LeftSemi" not in plan
