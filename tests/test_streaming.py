@@ -160,3 +160,23 @@ def test_late_attempts_change_only_their_call(spark, tmp_path):
         got = outcomes.current_outcomes(spark, where + "/log").drop("page_no")
         assert {tuple(r) for r in got.collect()} == want
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("HDFSBackedStateStoreProvider")
+
+
+def test_outcomes_are_decided_without_python_and_logged_when_they_change(spark, tmp_path):
+    """Attempts are made up for the test: the second batch decides one call otherwise, adds one and repeats one."""
+    minute = lambda m: datetime(2026, 1, 1, 0, m)
+    schema = "endpoint string, request_key string, page_no int, attempt int, status int, received_at timestamp"
+    first = [("tracks", "a", 1, 1, 429, minute(1)), ("tracks", "a", 1, 1, 200, minute(5)), ("tracks", "b", 1, 1, 200, minute(1))]
+    second = [("tracks", "a", 1, 2, 200, minute(2)), ("tracks", "c", 1, 1, 404, minute(3)), first[2]]
+    land, log, ckpt = (str(tmp_path / d) for d in ("in", "log", "ckpt"))
+    for rows in (first, second):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(land)
+        outcomes.outcome_stream(spark.readStream.schema(schema).parquet(land), log, ckpt)
+    logged = spark.read.schema(outcomes.LOG_SCHEMA).parquet(log).select("version", "request_key", "started_at", "outcome").collect()
+    versions = sorted({r["version"] for r in logged})
+    assert len(versions) == 2
+    assert {tuple(r)[1:] for r in logged if r["version"] == versions[0]} == {
+        ("a", minute(1), "exhausted"), ("a", minute(5), "ok"), ("b", minute(1), "ok")}
+    assert {tuple(r)[1:] for r in logged if r["version"] == versions[1]} == {("a", minute(1), "ok"), ("c", minute(3), "not_found")}
+    kept = {r["operatorName"] for r in spark.read.format("state-metadata").load(ckpt).select("operatorName").collect()}
+    assert kept == {"stateStoreSave"}
